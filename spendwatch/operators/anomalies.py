@@ -101,3 +101,40 @@ def alerts_in_period(stored: DataFrame, start, end, factor: int = S.JUMP_FACTOR)
     both = rows.unionByName(before.select(*rows.columns))
     prev = with_previous(both, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "monto_anterior")
     return sort_alerts(alerts_from_previous(prev.where(F.col("_in_period")), factor))
+
+
+def _order_key():
+    return F.struct(F.col(S.TIME), F.col(S.KEY))
+
+
+def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
+    """Alerts that new rows can change: ``(before, after)`` over the affected region only.
+
+    Only approved new rows change alerts. For each customer with such rows,
+    alerts can change only from its earliest new row onward: the new rows
+    themselves and stored rows after them. Those rows, plus the single stored
+    approved row just before the earliest new one (as predecessor), are
+    enough to compute every changed alert; the rest of history is never
+    ordered. ``before`` are the region's alerts without the new rows,
+    ``after`` with them; both unsorted.
+    """
+    fresh = approved(new_rows)
+    starts = fresh.groupBy(S.CUSTOMER).agg(F.min(_order_key()).alias("_start"))
+    mine = approved(stored).join(starts, S.CUSTOMER)
+    region = mine.where(_order_key() >= F.col("_start")).drop("_start").withColumn("_in_region", F.lit(True))
+    before_start = (
+        mine.where(_order_key() < F.col("_start"))
+        .groupBy(S.CUSTOMER)
+        .agg(F.max(F.struct(S.TIME, S.KEY, S.AMOUNT, S.FLAG)).alias("_r"))
+        .select(S.CUSTOMER, "_r.*")
+        .withColumn("_in_region", F.lit(False))
+        .select(*region.columns)
+    )
+    old_rows = region.unionByName(before_start)
+    new_all = old_rows.unionByName(fresh.withColumn("_in_region", F.lit(True)).select(*region.columns))
+
+    def region_alerts(rows: DataFrame) -> DataFrame:
+        prev = with_previous(rows, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "monto_anterior")
+        return alerts_from_previous(prev.where(F.col("_in_region")), factor)
+
+    return region_alerts(old_rows), region_alerts(new_all)

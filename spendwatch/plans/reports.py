@@ -70,30 +70,25 @@ def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return added.unionByName(removed)
 
 
-def _customers_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return stored.join(rows.select(S.CUSTOMER).distinct(), S.CUSTOMER, "left_semi")
-
-
 def batch_alerts(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     """Alerts of the new rows only, each judged against its customer's full history.
 
-    Only customers present in the new rows can gain alerts on them, so the
-    stored rows are first reduced to those customers by a semi-join.
+    Computed over the affected region only (see
+    :func:`~spendwatch.operators.anomalies.affected_alerts`): the new rows'
+    customers from their earliest new row on, plus one predecessor each.
     """
-    history = _customers_of(new_stored_rows, stored)
-    alerts = anomalies.spend_alerts(history.unionByName(new_stored_rows.select(*history.columns)))
-    return anomalies.sort_alerts(alerts.join(new_stored_rows.select(S.KEY), S.KEY, "left_semi"))
+    _, after = anomalies.affected_alerts(stored, new_stored_rows)
+    return anomalies.sort_alerts(after.join(new_stored_rows.select(S.KEY), S.KEY, "left_semi"))
 
 
 def late_arrival_changes(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     """How the alert list changes when ``new_stored_rows`` join ``stored``.
 
-    Alerts of customers without new rows cannot change, so both sides are
-    computed over the affected customers only.
+    Alerts before the earliest new row of each customer, and all alerts of
+    customers without new rows, cannot change, so only the affected region is
+    recomputed, with and without the new rows.
     """
-    history = _customers_of(new_stored_rows, stored)
-    before = anomalies.spend_alerts(history)
-    after = anomalies.spend_alerts(history.unionByName(new_stored_rows.select(*history.columns)))
+    before, after = anomalies.affected_alerts(stored, new_stored_rows)
     return alert_changes(before, after)
 
 
