@@ -78,7 +78,8 @@ def batch_alerts(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     customers from their earliest new row on, plus one predecessor each.
     """
     _, after = anomalies.affected_alerts(stored, new_stored_rows)
-    return anomalies.sort_alerts(after.join(new_stored_rows.select(S.KEY), S.KEY, "left_semi"))
+    mine = after.join(new_stored_rows.select(S.KEY), S.KEY, "left_semi").select(*S.ALERT_COLUMNS)
+    return anomalies.sort_alerts(mine)
 
 
 def late_arrival_changes(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:

@@ -93,21 +93,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+# Parquet tables accept NOT NULL but do not keep or enforce it, so the rules
+# are also recorded as table properties, where loads and audits read them.
+REQUIRED_PROPERTY = "spendwatch.required_columns"
+UNIQUE_PROPERTY = "spendwatch.unique_key"
+
+
 def create_transactions_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Create the stored-transactions catalog table unless it exists; describe its columns.
 
-    An existing table keeps its rows and definition. Output: ``position,
-    column_name, data_type, nullable``, in table order.
+    An existing table keeps its rows and definition. The present-value and
+    unique-id rules are kept as table properties for loads to enforce.
+    Output: ``position, column_name, data_type, nullable``, in table order.
     """
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL_COLUMNS}) USING parquet{where}")
+    required = ",".join([S.KEY, S.CUSTOMER, S.TIME, S.FLAG])
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL_COLUMNS}) USING parquet{where} "
+        f"TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}', '{UNIQUE_PROPERTY}' = '{S.KEY}')"
+    )
     return describe_table(spark, name)
 
 
+def table_rules(spark: SparkSession, name: str) -> dict:
+    """The rules a catalog table records: ``{"required": [...], "unique": [...]}``."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    split = lambda v: [c for c in (v or "").split(",") if c]
+    return {"required": split(props.get(REQUIRED_PROPERTY)), "unique": split(props.get(UNIQUE_PROPERTY))}
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
-    """``position, column_name, data_type, nullable`` of a catalog table."""
+    """``position, column_name, data_type, nullable`` of a catalog table, per its recorded rules."""
+    required = set(table_rules(spark, name)["required"])
     rows = [
-        (i + 1, c.name, c.dataType, bool(c.nullable))
+        (i + 1, c.name, c.dataType, bool(c.nullable) and c.name not in required)
         for i, c in enumerate(spark.catalog.listColumns(name))
     ]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
