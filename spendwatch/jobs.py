@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.functions.storage import instant
 from spendwatch.operators import anomalies, quality
-from spendwatch.operators.cleaning import fill_rejected_amount, flag_unusual_amount
+from spendwatch.operators import cleaning
 from spendwatch.operators.dedup import keep_first
 from spendwatch.plans import clean, daily, load, reports
 from spendwatch.session import run_folder, session_zone
@@ -71,15 +71,15 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first(rows, S.KEY, feed.FEED_ORDER).select(*S.SCAN_COLUMNS)
 
 
-def fill_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_rejected_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 2 alone over the typed feed, telling which amounts were filled."""
-    rows = fill_rejected_amount(feed.scan(*read_feed(spark, data_dir)))
+    rows = cleaning.fill_rejected_amount(feed.scan(*read_feed(spark, data_dir)))
     return rows.select(S.FEED_FILE, S.LINE_NO, S.KEY, S.STATUS, S.AMOUNT, "filled")
 
 
-def flag_unusual(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3 alone over the typed feed."""
-    rows = flag_unusual_amount(feed.scan(*read_feed(spark, data_dir)))
+    rows = cleaning.flag_unusual_amount(feed.scan(*read_feed(spark, data_dir)))
     return rows.select(S.FEED_FILE, S.LINE_NO, S.KEY, S.AMOUNT, S.MERCHANT, S.FLAG)
 
 
