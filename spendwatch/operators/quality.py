@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import schema as S
@@ -81,26 +81,37 @@ def _rule(df: DataFrame, rule: str, locator: list[str]) -> DataFrame:
     return df.select(*_keep(locator, S.KEY), F.lit(rule).alias("rule"))
 
 
+def row_rules(rows: DataFrame) -> Column:
+    """Names of the per-row rules a row breaks, as an array (empty when none)."""
+    present = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_PRESENT])
+    merchant = F.col(S.MERCHANT).isNotNull() & ~F.col(S.MERCHANT).isin(*S.MERCHANT_TYPES)
+    status = F.col(S.STATUS).isNotNull() & ~F.col(S.STATUS).isin(*S.STATUSES)
+    return F.filter(
+        F.array(
+            F.when(present, F.lit("not_null")),
+            F.when(unstorable_amount(S.AMOUNT), F.lit("amount_range")),
+            F.when(merchant, F.lit("merchant_domain")),
+            F.when(status, F.lit("status_domain")),
+        ),
+        lambda x: x.isNotNull(),
+    )
+
+
 def violations(
     rows: DataFrame,
     stored: DataFrame | None = None,
     locator: list[str] = FEED_LOCATOR,
-    amount_checked: bool = True,
 ) -> DataFrame:
     """One row per row and broken rule: ``<locator>, id_transaccion, rule``.
 
     Rules: ``unique_key``, ``not_null``, ``amount_range``,
     ``merchant_domain``, ``status_domain`` and, when ``stored`` is given,
-    ``already_stored``.
+    ``already_stored``. The per-row rules are found in a single pass; only
+    the repeated-id count and the stored-id lookup need their own join.
     """
-    parts = [
-        _rule(repeated_keys(rows, locator), "unique_key", locator),
-        _rule(missing_values(rows, locator), "not_null", locator),
-        _rule(bad_merchants(rows, locator), "merchant_domain", locator),
-        _rule(bad_statuses(rows, locator), "status_domain", locator),
-    ]
-    if amount_checked:
-        parts.append(_rule(bad_amounts(rows, locator), "amount_range", locator))
+    keep = _keep(locator, S.KEY)
+    per_row = rows.select(*keep, F.explode(row_rules(rows)).alias("rule"))
+    parts = [_rule(repeated_keys(rows, locator), "unique_key", locator), per_row]
     if stored is not None:
         parts.append(_rule(already_stored(rows, stored, locator), "already_stored", locator))
     return reduce(DataFrame.unionByName, parts)

@@ -119,27 +119,32 @@ def run_clean(card_feed: DataFrame, feed_files: DataFrame, output: str, with_sou
     """Clean the feed and write it to ``output``; report counts and rejected files.
 
     Raises :class:`~spendwatch.sources.feed.MissingColumnsError` before
-    writing anything when a header lacks a required column. Kept, filled and
-    flagged rows are counted by an observation on the write itself; rows read
-    and rejected come from the small per-file aggregate.
+    writing anything when a header lacks a required column. The per-file
+    status (one row per file) is computed once and cached for the run: it
+    decides rejection in the write and gives the read and rejected counts.
+    Kept, filled and flagged rows are counted by an observation on the write.
     """
     feed.require_columns(feed_files)
-    obs = Observation("clean_counts")
-    rows = cleaned(card_feed, feed_files).observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_kept"),
-        F.count_if(F.col("filled")).alias("amounts_filled"),
-        F.count_if(F.col(S.FLAG)).alias("rows_flagged"),
-    )
-    write_clean(rows, output, with_source)
-    written = obs.get
-    info = feed.file_info(card_feed, feed_files)
-    files = info.agg(
-        F.count(F.lit(1)).alias("files_read"),
-        F.count_if(F.col(feed.REJECTED)).alias("files_rejected"),
-        F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_read"),
-        F.coalesce(F.sum(F.when(F.col(feed.REJECTED), F.col("rows_read"))), F.lit(0)).alias("rows_rejected"),
-    ).first()
+    info = feed.file_info(card_feed, feed_files).cache()
+    try:
+        obs = Observation("clean_counts")
+        rows = clean_rows(feed.accepted_rows_with(card_feed, info, feed_files)).observe(
+            obs,
+            F.count(F.lit(1)).alias("rows_kept"),
+            F.count_if(F.col("filled")).alias("amounts_filled"),
+            F.count_if(F.col(S.FLAG)).alias("rows_flagged"),
+        )
+        write_clean(rows, output, with_source)
+        written = obs.get
+        files = info.agg(
+            F.count(F.lit(1)).alias("files_read"),
+            F.count_if(F.col(feed.REJECTED)).alias("files_rejected"),
+            F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.when(F.col(feed.REJECTED), F.col("rows_read"))), F.lit(0)).alias("rows_rejected"),
+        ).first()
+        rejected = sorted(r[0] for r in info.where(F.col(feed.REJECTED)).select(S.FEED_FILE).collect())
+    finally:
+        info.unpersist()
     counts = {
         "files_read": files.files_read,
         "files_rejected": files.files_rejected,
@@ -150,5 +155,4 @@ def run_clean(card_feed: DataFrame, feed_files: DataFrame, output: str, with_sou
         "amounts_filled": written["amounts_filled"],
         "rows_flagged": written["rows_flagged"],
     }
-    rejected = [r.file_name for r in info.where(F.col(feed.REJECTED)).select(F.col(S.FEED_FILE).alias("file_name")).collect()]
-    return CleanReport(output=output, counts=counts, rejected_files=sorted(rejected))
+    return CleanReport(output=output, counts=counts, rejected_files=rejected)

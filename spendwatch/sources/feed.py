@@ -104,8 +104,12 @@ def typed_rows(card_feed: DataFrame, feed_files: DataFrame, check_headers: bool
     """
     if check_headers:
         require_columns(feed_files)
-    info = file_info(card_feed, feed_files).drop("rows_read")
-    rows = join_per_file(card_feed, info, feed_files)
+    return typed_rows_with(card_feed, file_info(card_feed, feed_files), feed_files)
+
+
+def typed_rows_with(card_feed: DataFrame, info: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """:func:`typed_rows` given an already computed :func:`file_info`."""
+    rows = join_per_file(card_feed, info.drop("rows_read"), feed_files)
     return rows.select(
         F.col(S.KEY),
         F.col(S.CUSTOMER),
@@ -128,6 +132,11 @@ def accepted_rows(card_feed: DataFrame, feed_files: DataFrame, check_headers: bo
     return typed_rows(card_feed, feed_files, check_headers).where(~F.col(REJECTED))
 
 
+def accepted_rows_with(card_feed: DataFrame, info: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """:func:`accepted_rows` given an already computed :func:`file_info`."""
+    return typed_rows_with(card_feed, info, feed_files).where(~F.col(REJECTED))
+
+
 def scan(card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True) -> DataFrame:
     """The typed feed: one row per data line of every accepted file.
 
