@@ -16,9 +16,17 @@ from spendwatch import schema as S
 from spendwatch.functions import rules
 from spendwatch.operators.ordered import with_previous
 
+# Per-customer order: time, then id; NULLs (only in unchecked input) last.
 HISTORY_ORDER = [S.TIME, S.KEY]
 
 
+def order_key():
+    """A struct that sorts like ``fecha_hora, id_transaccion`` ascending with NULLs last."""
+    return F.struct(
+        F.col(S.TIME).isNull().alias("_t_null"), F.col(S.TIME), F.col(S.KEY).isNull().alias("_k_null"), F.col(S.KEY)
+    )
+
+
 def approved(stored: DataFrame) -> DataFrame:
     """Approved rows only, with the columns the report needs."""
     return stored.where(F.col(S.STATUS) == S.APPROVED).select(S.KEY, S.CUSTOMER, S.TIME, S.AMOUNT, S.FLAG)
@@ -46,7 +54,7 @@ def alerts_from_previous(rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFr
 
 def sort_alerts(alerts: DataFrame) -> DataFrame:
     """Largest rounded ratio first, then time, then id."""
-    return alerts.orderBy(F.desc("ratio_vs_anterior"), F.asc(S.TIME), F.asc(S.KEY))
+    return alerts.orderBy(F.desc("ratio_vs_anterior"), F.asc_nulls_last(S.TIME), F.asc_nulls_last(S.KEY))
 
 
 def spend_alerts(stored: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
@@ -71,7 +79,7 @@ def last_approved_per_customer(stored: DataFrame) -> DataFrame:
     A grouped ``max`` over ``(time, id, amount)``: tasks pre-aggregate before
     the shuffle, so a very active customer costs one row per task.
     """
-    latest = F.max(F.struct(S.TIME, S.KEY, S.AMOUNT)).alias("_last")
+    latest = F.max(F.struct(order_key().alias("_o"), S.KEY, S.TIME, S.AMOUNT)).alias("_last")
     return (
         stored.where(F.col(S.STATUS) == S.APPROVED)
         .groupBy(S.CUSTOMER)
@@ -103,10 +111,6 @@ def alerts_in_period(stored: DataFrame, start, end, factor: int = S.JUMP_FACTOR)
     return sort_alerts(alerts_from_previous(prev.where(F.col("_in_period")), factor))
 
 
-def _order_key():
-    return F.struct(F.col(S.TIME), F.col(S.KEY))
-
-
 def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
     """Alerts that new rows can change: ``(before, after)`` over the affected region only.
 
@@ -119,14 +123,14 @@ def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP
     ``after`` with them; both unsorted.
     """
     fresh = approved(new_rows)
-    starts = fresh.groupBy(S.CUSTOMER).agg(F.min(_order_key()).alias("_start"))
+    starts = fresh.groupBy(S.CUSTOMER).agg(F.min(order_key()).alias("_start"))
     mine = approved(stored).join(starts, S.CUSTOMER)
-    region = mine.where(_order_key() >= F.col("_start")).drop("_start").withColumn("_in_region", F.lit(True))
+    region = mine.where(order_key() >= F.col("_start")).drop("_start").withColumn("_in_region", F.lit(True))
     before_start = (
-        mine.where(_order_key() < F.col("_start"))
+        mine.where(order_key() < F.col("_start"))
         .groupBy(S.CUSTOMER)
-        .agg(F.max(F.struct(S.TIME, S.KEY, S.AMOUNT, S.FLAG)).alias("_r"))
-        .select(S.CUSTOMER, "_r.*")
+        .agg(F.max(F.struct(order_key().alias("_o"), S.KEY, S.TIME, S.AMOUNT, S.FLAG)).alias("_r"))
+        .select(S.CUSTOMER, f"_r.{S.KEY}", f"_r.{S.TIME}", f"_r.{S.AMOUNT}", f"_r.{S.FLAG}")
         .withColumn("_in_region", F.lit(False))
         .select(*region.columns)
     )

@@ -11,7 +11,8 @@ one task. A customer can own a large share of all transactions, so instead:
    chunk, found from one row per ``(g, chunk)``: a small table.
 
 Steps 2 and 3 only ever hold one chunk of one group in a task. The order
-columns must make the order total (e.g. end with a unique id).
+columns must make the order total (e.g. end with a unique id); they sort
+ascending with NULLs last, as SQL's ``ORDER BY`` does in most databases.
 
 Range bounds come from a seeded sample, and a plan that computed the range
 shuffle twice could draw two different sets of bounds. The chunked rows are
@@ -44,10 +45,9 @@ def with_previous(
     shuffle partitions).
     """
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), *[F.col(c) for c in order]).withColumn(
-        CHUNK, F.spark_partition_id()
-    )
-    w = Window.partitionBy(group, CHUNK).orderBy(*order)
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    ranged = df.repartitionByRange(n, F.col(group), *sort).withColumn(CHUNK, F.spark_partition_id())
+    w = Window.partitionBy(group, CHUNK).orderBy(*sort)
     checkpoint_root(df.sparkSession)
     local = (
         ranged.withColumn("_local_prev", F.lag(value).over(w))

@@ -1,4 +1,6 @@
--- The latest feed day cleaned, loaded in stored form, and alerts over all history.
+-- The latest feed day cleaned, loaded in stored form, and alerts over all history;
+-- no rows when the strict load is refused (a rule broken, an id already stored,
+-- or a file of the day carrying a column the table lacks).
 WITH files AS (
     SELECT file_name, arrived_at, feed_date, sender,
            list_contains(string_split(header, ','), 'canal') AS has_canal
@@ -58,6 +60,20 @@ clean AS (
     FROM ranked
     WHERE rn = 1
 ),
+check_result AS (
+    SELECT count(*) > 0 AS refused
+    FROM clean r
+    WHERE r.id_transaccion IS NULL OR r.id_cliente IS NULL OR r.fecha_hora IS NULL OR r.es_monto_inusual IS NULL
+       OR (r.monto_usd IS NOT NULL
+            AND (isinf(r.monto_usd) OR isnan(r.monto_usd)
+                 OR round(TRY_CAST(CAST(r.monto_usd AS VARCHAR) AS DECIMAL(38,10)), 2) < 0
+                 OR abs(round(TRY_CAST(CAST(r.monto_usd AS VARCHAR) AS DECIMAL(38,10)), 2)) >= 10000000000))
+       OR (r.tipo_comercio IS NOT NULL AND r.tipo_comercio NOT IN ('nacional', 'internacional'))
+       OR (r.estado_transaccion IS NOT NULL AND r.estado_transaccion NOT IN ('aprobada', 'rechazada', 'pendiente'))
+       OR r.id_transaccion IN (SELECT id_transaccion FROM clean GROUP BY id_transaccion HAVING count(*) > 1)
+       OR r.id_transaccion IN (SELECT id_transaccion FROM txn_history)
+       OR (SELECT bool_or(has_canal) FROM files)
+),
 loaded AS (
     SELECT id_transaccion, id_cliente, fecha_hora, monto_usd, tipo_comercio, estado_transaccion, es_monto_inusual
     FROM txn_history
@@ -95,4 +111,5 @@ day_alerts AS (
     WHERE prev_cents > 0 AND cur_cents IS NOT NULL AND cur_cents >= 5 * prev_cents
 )
 SELECT * FROM day_alerts
+WHERE NOT (SELECT refused FROM check_result)
 ORDER BY ratio_vs_anterior DESC, fecha_hora, id_transaccion

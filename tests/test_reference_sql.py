@@ -27,7 +27,11 @@ def test_query_matches_reference_sql(spark, small_dir, sql_file):
 
 
 @pytest.mark.parametrize(
-    "name", ["spend_anomalies", "clean_transactions", "check_unique_key", "duplicate_variants", "quality_violations"]
+    "name",
+    [
+        "spend_anomalies", "clean_transactions", "check_unique_key", "duplicate_variants", "quality_violations",
+        "late_row_alert_changes", "retry_load_skip_existing", "daily_fraud_run", "check_not_null",
+    ],
 )
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = data_root / "odd"
