@@ -28,10 +28,14 @@ def dropped_copies(rows: DataFrame, key: str, order: list[str], fields: list[str
 
     Output: ``feed_file, line_no, <key>, kept_file, kept_line, differs``, where
     ``differs`` lists, in ``fields`` order, the fields whose values differ from
-    the kept row's (NULL equals NULL). Dropped rows are found by joining all
-    rows to the kept ones on a NULL-safe key; adaptive execution splits a key
-    with many copies across tasks.
+    the kept row's (NULL equals NULL). Only keys found on two or more rows (a
+    pre-aggregated count) take part; their rows are joined to the kept ones on
+    a NULL-safe key, and adaptive execution splits a key with many copies
+    across tasks.
     """
+    keyed = null_safe_key(rows, key)
+    repeated = keyed.groupBy("_k_null", "_k_text").count().where(F.col("count") > 1).drop("count")
+    rows = keyed.join(repeated, ["_k_null", "_k_text"], "left_semi").drop("_k_null", "_k_text")
     kept = keep_first(rows, key, order).select(
         key,
         *[F.col(f).alias(f"_kept_{f}") for f in fields],

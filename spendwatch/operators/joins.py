@@ -34,3 +34,21 @@ def null_safe_key(df: DataFrame, column: str, prefix: str = "_k") -> DataFrame:
     return df.withColumn(f"{prefix}_null", F.col(column).isNull()).withColumn(
         f"{prefix}_text", F.coalesce(F.col(column), F.lit(""))
     )
+
+
+# A batch's distinct ids are broadcast up to this many rows (~50 bytes each).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def stored_matches(batch_keys: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose ``key`` is among ``batch_keys`` (a one-column DataFrame of distinct keys).
+
+    A daily batch is small next to the stored history, so when its distinct
+    keys are counted within :data:`MAX_BROADCAST_KEYS` they are broadcast and
+    the history is only scanned and filtered, never shuffled. Larger batches
+    fall back to a shuffle semi-join.
+    """
+    keys = batch_keys.where(F.col(key).isNotNull())
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return stored.join(keys, key, "left_semi")

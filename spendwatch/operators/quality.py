@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spendwatch import schema as S
 from spendwatch.functions.storage import unstorable_amount
+from spendwatch.operators.joins import stored_matches
 
 REQUIRED_PRESENT = [S.KEY, S.CUSTOMER, S.TIME, S.FLAG]
 FEED_LOCATOR = [S.FEED_FILE, S.LINE_NO]
@@ -72,9 +73,14 @@ def bad_statuses(rows: DataFrame, locator: list[str] = FEED_LOCATOR) -> DataFram
     return rows.where(bad).select(*_keep(locator, S.KEY, S.STATUS))
 
 
+def stored_keys_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ids of ``rows`` that are already stored (see :func:`stored_matches`)."""
+    return stored_matches(rows.select(S.KEY).distinct(), stored.select(S.KEY), S.KEY).distinct()
+
+
 def already_stored(rows: DataFrame, stored: DataFrame, locator: list[str] = FEED_LOCATOR) -> DataFrame:
-    """Rows whose id equals, as exact text, a stored id (a semi-join on the id column)."""
-    return rows.join(stored.select(S.KEY), S.KEY, "left_semi").select(*_keep(locator, S.KEY))
+    """Rows whose id equals, as exact text, a stored id."""
+    return rows.join(stored_keys_of(rows, stored), S.KEY, "left_semi").select(*_keep(locator, S.KEY))
 
 
 def _rule(df: DataFrame, rule: str, locator: list[str]) -> DataFrame:
@@ -151,7 +157,8 @@ def key_conflicts(batch_stored_form: DataFrame, stored: DataFrame) -> DataFrame:
     ``identical`` is true when the stored row equals the batch row in all
     stored columns, NULL equal to NULL.
     """
-    theirs = stored.select(*[F.col(c).alias(f"_s_{c}") for c in S.STORED_COLUMNS])
+    mine = stored_matches(batch_stored_form.select(S.KEY).distinct(), stored, S.KEY)
+    theirs = mine.select(*[F.col(c).alias(f"_s_{c}") for c in S.STORED_COLUMNS])
     pairs = batch_stored_form.join(theirs, F.col(S.KEY) == F.col(f"_s_{S.KEY}"))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in S.STORED_COLUMNS])
     return pairs.select(S.KEY, same.alias("identical"))
@@ -159,4 +166,4 @@ def key_conflicts(batch_stored_form: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose id is not stored; a NULL id counts as not stored."""
-    return batch.join(stored.select(S.KEY), S.KEY, "left_anti")
+    return batch.join(stored_keys_of(batch, stored), S.KEY, "left_anti").select(*batch.columns)

@@ -50,9 +50,10 @@ def summary_by_file(card_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     compares across files in feed order, so a re-sent row counts in the later
     file. Rejected files report only ``rows_read``.
     """
+    feed.require_columns(feed_files)
     info = feed.file_info(card_feed, feed_files)
     kept = (
-        cleaned(card_feed, feed_files)
+        clean_rows(feed.accepted_rows_with(card_feed, info, feed_files))
         .groupBy(S.FEED_FILE)
         .agg(
             F.count(F.lit(1)).alias("rows_kept"),

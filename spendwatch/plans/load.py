@@ -112,8 +112,7 @@ def load(
     skipped = 0
     if on_conflict == "skip":
         remaining = quality.new_rows(batch, stored)
-        skipped_df = batch.join(stored.select(S.KEY), S.KEY, "left_semi")
-        skipped = skipped_df.count()
+        skipped = batch.join(quality.stored_keys_of(batch, stored), S.KEY, "left_semi").count()
         batch = remaining
     found = batch_violations(batch, stored)
     counted = found.groupBy("rule").count().collect()
