@@ -288,3 +288,16 @@ def daily_fraud_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     card_feed, feed_files = read_feed(spark, data_dir)
     result = daily.run_day(card_feed, feed_files, table, run_folder(spark, "daily-clean"), day=day)
     return result.alerts
+
+
+# ---- operations reports ------------------------------------------------------
+
+
+def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rejected feed file: sender, arrival, rows, unparsable values and the first one."""
+    return reports.rejected_file_report(*read_feed(spark, data_dir))
+
+
+def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend alerts over the stored history counted per UTC day."""
+    return reports.daily_alert_counts(anomalies.spend_alerts(_history(spark, data_dir)), session_zone(spark))

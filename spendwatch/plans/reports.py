@@ -96,3 +96,45 @@ def late_arrival_changes(stored: DataFrame, new_stored_rows: DataFrame) -> DataF
 def feed_violations(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """Every stored-table rule the cleaned feed breaks: ``feed_file, line_no, id_transaccion, rule``."""
     return quality.violations(cleaned, stored, quality.FEED_LOCATOR)
+
+
+def rejected_file_report(card_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Per rejected feed file, what to send back to its acquirer.
+
+    Output: ``file_name, sender, arrived_at, rows_read, bad_values,
+    first_line, first_field, first_value``: the file's row count, how many
+    unparsable values it holds, and the first one by line (time before
+    amount on the same line). One grouped aggregate over the parse errors.
+    """
+    errors = feed.parse_errors(card_feed, feed_files)
+    order = F.struct(F.col(S.LINE_NO), F.when(F.col("field") == S.TIME, 0).otherwise(1), F.col("field"), F.col("value"))
+    per_file = errors.groupBy(S.FEED_FILE).agg(F.count(F.lit(1)).alias("bad_values"), F.min(order).alias("_first"))
+    info = feed.file_info(card_feed, feed_files).where(F.col(feed.REJECTED))
+    return info.join(per_file, S.FEED_FILE).select(
+        F.col(S.FEED_FILE).alias("file_name"),
+        F.col(feed.SENDER).alias("sender"),
+        F.col(feed.ARRIVED).alias("arrived_at"),
+        F.col("rows_read").cast("bigint").alias("rows_read"),
+        "bad_values",
+        F.col(f"_first.{S.LINE_NO}").alias("first_line"),
+        F.col("_first.field").alias("first_field"),
+        F.col("_first.value").alias("first_value"),
+    )
+
+
+def daily_alert_counts(alerts: DataFrame, zone: str) -> DataFrame:
+    """Spend alerts per calendar day (in UTC): ``day, alerts, critical_alerts, customers``.
+
+    ``zone`` is the session's time zone, so days are cut at UTC midnight
+    whatever the session setting. A pre-aggregated grouped count.
+    """
+    day = F.to_date(F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(S.TIME).cast("timestamp_ntz")))
+    return (
+        alerts.groupBy(day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.count_if(F.col(S.FLAG)).alias("critical_alerts"),
+            F.count_distinct(S.CUSTOMER).alias("customers"),
+        )
+        .orderBy("day")
+    )
