@@ -24,7 +24,7 @@ def join_per_file(rows: DataFrame, per_file: DataFrame, feed_files: DataFrame, h
     ``per_file`` has one row per ``feed_files`` row at most, so counting the
     files (a footer-only read of a small table) bounds its size.
     """
-    if feed_files.count() <= MAX_BROADCAST_FILES:
+    if feed_files.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
         per_file = F.broadcast(per_file)
     return rows.join(per_file, S.FEED_FILE, how)
 
@@ -49,6 +49,6 @@ def stored_matches(batch_keys: DataFrame, stored: DataFrame, key: str) -> DataFr
     fall back to a shuffle semi-join.
     """
     keys = batch_keys.where(F.col(key).isNotNull())
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
     return stored.join(keys, key, "left_semi")
