@@ -301,3 +301,40 @@ def rejected_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend alerts over the stored history counted per UTC day."""
     return reports.daily_alert_counts(anomalies.spend_alerts(_history(spark, data_dir)), session_zone(spark))
+
+
+# ---- single steps of the spend-jump report and of the load -------------------
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored table in its stored column order and types."""
+    return store.conform(_history(spark, data_dir))
+
+
+def filter_approved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's first step: approved stored rows only, with the columns it carries."""
+    return _history(spark, data_dir).where(F.col(S.STATUS) == S.APPROVED).select(
+        S.KEY, S.CUSTOMER, S.TIME, S.AMOUNT, S.MERCHANT, S.FLAG
+    )
+
+
+def filter_has_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved rows whose customer's previous approved amount is present."""
+    return anomalies.previous_approved_amount(_history(spark, data_dir)).where(F.col("monto_anterior").isNotNull())
+
+
+def spend_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approved row's amount over its previous approved amount, rounded to cents; NULL on a zero or missing previous."""
+    rows = anomalies.previous_approved_amount(_history(spark, data_dir))
+    return rows.withColumn("ratio_vs_anterior", anomalies.rules.rounded_ratio(S.AMOUNT, "monto_anterior"))
+
+
+def filter_spend_jump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved rows at least five times their previous approved amount, before labelling and sorting."""
+    alerts = anomalies.spend_alerts(_history(spark, data_dir))
+    return alerts.select(S.KEY, S.CUSTOMER, S.TIME, "monto_actual", "monto_anterior", "ratio_vs_anterior", S.FLAG)
+
+
+def default_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting batch loaded without its flag column: the stored form gives every row a false flag."""
+    return load.stored_form(_batch(spark, data_dir).drop(S.FLAG))
