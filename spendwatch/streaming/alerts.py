@@ -49,6 +49,14 @@ class AlertStreamPaths:
 def process_batch(batch: DataFrame, batch_id: int, paths: AlertStreamPaths) -> None:
     """Handle one micro-batch of arriving stored rows (see module docs)."""
     spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        _process(batch, batch_id, paths, spark)
+    finally:
+        batch.unpersist()
+
+
+def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> None:
     store = conform(spark.read.schema(S.STORED_SCHEMA).parquet(paths.store))
     new_rows = conform(batch).join(store.select(S.KEY), S.KEY, "left_anti")
     logged = spark.read.schema(CHANGE_SCHEMA).parquet(paths.changes).where(F.col("batch_id") == batch_id)

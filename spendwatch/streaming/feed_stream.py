@@ -102,6 +102,14 @@ def clean_new_rows(batch: DataFrame, feed_files: DataFrame, emitted: DataFrame)
 def process_batch(batch: DataFrame, batch_id: int, paths: FeedStreamPaths) -> None:
     """Handle one micro-batch of landed feed rows (see module docs)."""
     spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        _process(batch, batch_id, paths, spark)
+    finally:
+        batch.unpersist()
+
+
+def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> None:
     feed_files = spark.read.parquet(paths.feed_files)
     feed.require_columns(feed_files.join(batch.select(F.col(S.FEED_FILE).alias("file_name")).distinct(), "file_name", "left_semi"))
     _report_rejects(batch, feed_files, paths.rejected, batch_id)

@@ -55,7 +55,19 @@ def _reject(spark: SparkSession, path: str, files: list[str], reason: str, rows:
 
 
 def ingest_file(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str = "UTC") -> str:
-    """Clean, check and append the rows of one landed file; returns what happened."""
+    """Clean, check and append the rows of one landed file; returns what happened.
+
+    The micro-batch feeds several jobs (status, checks, append), so it is
+    persisted for the duration of the batch and released afterwards.
+    """
+    batch = batch.persist()
+    try:
+        return _ingest(batch, batch_id, table, paths, zone)
+    finally:
+        batch.unpersist()
+
+
+def _ingest(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str) -> str:
     spark = batch.sparkSession
     names = [r[0] for r in batch.select(S.FEED_FILE).distinct().collect()]
     if not names:
