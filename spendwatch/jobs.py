@@ -130,7 +130,10 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.clean_transactions(*read_feed(spark, data_dir))
+    """The cleaned feed as the cleaning job writes it; checks read this output once written."""
+    out = run_folder(spark, "clean-for-checks")
+    clean.run_clean(*read_feed(spark, data_dir), output=out)
+    return spark.read.parquet(out).select(*S.CLEAN_WITH_SOURCE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,16 +111,15 @@ def alerts_in_period(stored: DataFrame, start, end, factor: int = S.JUMP_FACTOR)
     return sort_alerts(alerts_from_previous(prev.where(F.col("_in_period")), factor))
 
 
-def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
-    """Alerts that new rows can change: ``(before, after)`` over the affected region only.
+def affected_region(stored: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows new rows can affect: ``(without_new, with_new)``, each marked ``_in_region``.
 
     Only approved new rows change alerts. For each customer with such rows,
     alerts can change only from its earliest new row onward: the new rows
     themselves and stored rows after them. Those rows, plus the single stored
-    approved row just before the earliest new one (as predecessor), are
-    enough to compute every changed alert; the rest of history is never
-    ordered. ``before`` are the region's alerts without the new rows,
-    ``after`` with them; both unsorted.
+    approved row just before the earliest new one (as predecessor, outside
+    the region), are enough to compute every changed alert; the rest of
+    history is never ordered.
     """
     fresh = approved(new_rows)
     starts = fresh.groupBy(S.CUSTOMER).agg(F.min(order_key()).alias("_start"))
@@ -136,9 +135,16 @@ def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP
     )
     old_rows = region.unionByName(before_start)
     new_all = old_rows.unionByName(fresh.withColumn("_in_region", F.lit(True)).select(*region.columns))
+    return old_rows, new_all
+
 
-    def region_alerts(rows: DataFrame) -> DataFrame:
-        prev = with_previous(rows, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "monto_anterior")
-        return alerts_from_previous(prev.where(F.col("_in_region")), factor)
+def region_alerts(rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
+    """Unsorted alerts of the ``_in_region`` rows of :func:`affected_region`."""
+    prev = with_previous(rows, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "monto_anterior")
+    return alerts_from_previous(prev.where(F.col("_in_region")), factor)
 
-    return region_alerts(old_rows), region_alerts(new_all)
+
+def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
+    """Alerts the new rows can change, ``(before, after)``, over the affected region only."""
+    old_rows, new_all = affected_region(stored, new_rows)
+    return region_alerts(old_rows, factor), region_alerts(new_all, factor)

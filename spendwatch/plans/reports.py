@@ -77,8 +77,8 @@ def batch_alerts(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     :func:`~spendwatch.operators.anomalies.affected_alerts`): the new rows'
     customers from their earliest new row on, plus one predecessor each.
     """
-    _, after = anomalies.affected_alerts(stored, new_stored_rows)
-    mine = after.join(new_stored_rows.select(S.KEY), S.KEY, "left_semi").select(*S.ALERT_COLUMNS)
+    _, rows = anomalies.affected_region(stored, new_stored_rows)
+    mine = anomalies.region_alerts(rows).join(new_stored_rows.select(S.KEY), S.KEY, "left_semi").select(*S.ALERT_COLUMNS)
     return anomalies.sort_alerts(mine)
 
 
