@@ -7,9 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("card_feed", "feed_files")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    A large single-row-group file is one split, so every step before the
+    first shuffle (parsing, validation) would run in one task. A round-robin
+    repartition fixes that; inputs already split at least as finely as the
+    cluster's parallelism are left alone, so large inputs pay nothing.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, spread over the cores when it has few splits."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
