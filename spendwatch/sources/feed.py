@@ -184,10 +184,40 @@ class FeedTables:
     feed_files: DataFrame
 
 
+# A comma outside double quotes: followed by an even number of quotes.
+UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+class RaggedLinesError(ValueError):
+    """Feed lines hold more or fewer fields than their file's header."""
+
+
+def ragged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines whose field count differs from their file's header: ``file_name, fields, expected``.
+
+    Fields are counted on the raw text, outside quotes. The header of a file
+    is its first line, found with a pre-aggregated ``min`` per file.
+    """
+    text = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_pos"),
+        F.when(F.length("value") > 0, F.size(F.split("value", UNQUOTED_COMMA, -1))).alias("fields"),
+    )
+    header = text.groupBy("file_name").agg(F.min(F.struct("_pos", "fields")).alias("_h"))
+    expected = header.select("file_name", F.col("_h.fields").alias("expected"))
+    return (
+        text.where(F.col("fields").isNotNull())
+        .join(expected, "file_name")
+        .where(F.col("fields") != F.col("expected"))
+        .select("file_name", "fields", "expected")
+    )
+
+
 def read_feed_csv(
     spark: SparkSession,
     paths: list[str] | str,
     senders: DataFrame | None = None,
+    check_fields: bool = True,
 ) -> FeedTables:
     """Read headered CSV feed files into the ``card_feed`` / ``feed_files`` form.
 
@@ -197,9 +227,15 @@ def read_feed_csv(
     ``arrived_at`` is the file's modification time and ``feed_date`` the date
     in its ``txn_YYYYMMDD_*`` name; ``senders`` (``file_name, sender``) may
     supply the sender. An absent path raises, as Spark does for a missing
-    input.
+    input. With ``check_fields`` a line with more or fewer fields than its
+    file's header raises :class:`RaggedLinesError`.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if check_fields:
+        bad = ragged_lines(spark, paths).groupBy("file_name").count().orderBy("file_name").limit(20).collect()
+        if bad:
+            detail = "; ".join(f"{r.file_name}: {r['count']} lines" for r in bad)
+            raise RaggedLinesError(f"Feed lines with a field count other than their header's: {detail}")
     # Widest header accepted; fields beyond a file's header are ignored.
     width = 16
     cols = [f"c{i}" for i in range(width)]

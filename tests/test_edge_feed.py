@@ -127,3 +127,28 @@ def test_header_only_file_gives_nothing(spark, tmp_path):
     counts = clean.clean_counts(tables.card_feed, tables.feed_files).first()
     assert counts.rows_read == 0 and counts.rows_kept == 0 and counts.files_read == 1
     assert clean.clean_transactions(tables.card_feed, tables.feed_files).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line", ["E1,C1,2025-03-01 09:00:00,5.00,nacional", "E1,C1,2025-03-01 09:00:00,5.00,nacional,aprobada,x"]
+)
+def test_ragged_lines_fail(spark, tmp_path, line):
+    path = tmp_path / "txn_20250301_s00_00.csv"
+    path.write_text("id_transaccion,id_cliente,fecha_hora,monto_usd,tipo_comercio,estado_transaccion\n" + line + "\n")
+    with pytest.raises(feed.RaggedLinesError, match="txn_20250301_s00_00.csv: 1 lines"):
+        feed.read_feed_csv(spark, str(path))
+
+
+def test_quoted_commas_are_one_field(spark, tmp_path):
+    # Made-up broken export: the amount uses a decimal comma inside quotes.
+    path = tmp_path / "txn_20250301_s00_00.csv"
+    path.write_text(
+        "id_transaccion,id_cliente,fecha_hora,monto_usd,tipo_comercio,estado_transaccion\n"
+        'E1,C1,2025-03-01 09:00:00,"12,50",nacional,aprobada\n'
+        "E2,C1,2025-03-01 09:05:00,3.00,nacional,aprobada\n"
+    )
+    tables = feed.read_feed_csv(spark, str(path))
+    rows = {r.id_transaccion: r for r in tables.card_feed.collect()}
+    assert rows["E1"].monto_usd == "12,50"
+    assert feed.scan(tables.card_feed, tables.feed_files).count() == 0
+    assert [r.value for r in feed.parse_errors(tables.card_feed, tables.feed_files).collect()] == ["12,50"]
