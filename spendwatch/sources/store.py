@@ -47,10 +47,17 @@ class StoredTable:
     jdbc_table: str | None = None
     jdbc_properties: dict = field(default_factory=dict)
     batch_rows: int = JDBC_BATCH_ROWS
+    # Parallel JDBC reads: partitionColumn, lowerBound, upperBound and
+    # numPartitions, so a large stored table is not read through one
+    # connection into one task.
+    jdbc_read_options: dict = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         if self.url:
-            return conform(self.spark.read.jdbc(self.url, self.jdbc_table, properties=self.jdbc_properties))
+            reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.jdbc_table)
+            for key, value in {**self.jdbc_properties, **self.jdbc_read_options}.items():
+                reader = reader.option(key, value)
+            return conform(reader.load())
         if self.name:
             return conform(self.spark.table(self.name))
         return conform(self.spark.read.schema(S.STORED_SCHEMA).parquet(self.path))
