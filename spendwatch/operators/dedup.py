@@ -12,14 +12,15 @@ from spendwatch.operators.joins import null_safe_key
 COMPARED_FIELDS = [S.CUSTOMER, S.TIME, S.AMOUNT, S.MERCHANT, S.STATUS, S.CHANNEL]
 
 
-def keep_first(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key`` value: the first by ``order``; NULL keys form one group.
+def keep_first(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """One row per ``key`` value (or column list): the first by ``order``; NULL keys form one group.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so each task sends at most one row per key and a key repeated on
     a large share of all rows never reaches one task whole.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -1,21 +1,26 @@
-"""Append newly arrived feed files to the stored table, one file per commit.
+"""Append newly arrived feed files to the stored table, one commit per micro-batch.
 
 Each run picks up every landed file not yet committed (Spark's file source
-keeps that progress in the checkpoint) and handles them one file per
-micro-batch, in landing order:
+keeps that progress in the checkpoint). Files are judged as if taken one at a
+time in arrival order:
 
 * a file with an unparsable value, or with a column the table lacks
-  (``canal``), is rejected whole and reported;
+  (``canal``), is rejected whole;
 * the file is cleaned alone (rules 1–3 within the file);
-* rows whose id is already stored, including rows appended from earlier
-  files, are dropped, never overwritten;
+* rows whose id is already stored, including rows of earlier accepted files,
+  are dropped, never overwritten;
 * if any remaining row breaks a rule of the stored table the file is
   rejected whole; otherwise its rows are appended in stored form.
 
-Files are taken one at a time because whether a file is accepted depends on
-which ids earlier files stored. Restarting after a stop is safe: a file that
-was appended but not yet marked done finds all its ids stored and appends
-nothing.
+Many files are judged in one micro-batch, in parallel. A file whose new rows
+break no rule is accepted; a violating row stops mattering only when an
+earlier accepted file holds its id. The earliest undecided file therefore
+depends on decided files only, so a short loop of small joins settles every
+file exactly (one round per chain of such dependencies, usually one).
+
+Decisions are logged per micro-batch before the append. A re-run batch reuses
+its logged decisions and finds its appended ids already stored, so a restart
+neither loses nor repeats files.
 """
 
 from __future__ import annotations
@@ -26,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch import schema as S
-from spendwatch.functions import parsing
 from spendwatch.operators import quality
 from spendwatch.operators.cleaning import fill_rejected_amount, flag_unusual_amount
 from spendwatch.operators.dedup import keep_first
@@ -35,31 +39,113 @@ from spendwatch.sources import feed
 from spendwatch.sources.store import StoredTable
 from spendwatch.streaming.feed_stream import ensure_folder, landing_stream
 
-REJECT_SCHEMA = "file_name string, reason string, rows bigint, batch_id bigint"
+DECISION_SCHEMA = "file_name string, accepted boolean, reason string, rows_read bigint, batch_id bigint"
+RANK = "_file_rank"
 
 
 @dataclass
 class IngestPaths:
-    """Where the ingest reads files, keeps progress and reports rejected files."""
+    """Where the ingest reads files, keeps progress and logs its decision on every file."""
 
     landing: str
     feed_files: str
     checkpoint: str
-    rejected: str
+    decisions: str
+
+
+def _file_order(batch: DataFrame, feed_files: DataFrame) -> tuple[list, DataFrame]:
+    """Per-file status rows in arrival order, and a small ``feed_file, _file_rank`` table."""
+    spark = batch.sparkSession
+    info = sorted(feed.file_info(batch, feed_files).collect(), key=lambda r: (r[feed.ARRIVED], r[S.FEED_FILE]))
+    ranks = spark.createDataFrame([(r[S.FEED_FILE], i) for i, r in enumerate(info)], f"{S.FEED_FILE} string, {RANK} int")
+    return info, ranks
 
 
-def _reject(spark: SparkSession, path: str, files: list[str], reason: str, rows: int, batch_id: int) -> None:
-    known = spark.read.schema(REJECT_SCHEMA).parquet(path).select("file_name")
-    report = spark.createDataFrame([(f, reason, rows, batch_id) for f in files], REJECT_SCHEMA)
-    report.join(known, "file_name", "left_anti").write.mode("append").parquet(path)
+def _candidates(batch: DataFrame, feed_files: DataFrame, files: list[str], stored: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Cleaned rows of ``files`` (each file cleaned alone) whose id is not yet stored, with the file's rank."""
+    rows = feed.accepted_rows(batch, feed_files.where(F.col("file_name").isin(files)), check_headers=False)
+    firsts = keep_first(rows, [S.FEED_FILE, S.KEY], [S.LINE_NO])
+    cleaned = flag_unusual_amount(fill_rejected_amount(firsts))
+    fresh = quality.new_rows(cleaned.select(*S.STORED_COLUMNS, S.FEED_FILE), stored)
+    return fresh.join(F.broadcast(ranks), S.FEED_FILE)
 
 
-def ingest_file(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str = "UTC") -> str:
-    """Clean, check and append the rows of one landed file; returns what happened.
+def rows_to_append(candidates: DataFrame, accepted_ranks: list[int]) -> DataFrame:
+    """Rows of the accepted files, each id once: the copy of the earliest accepted file."""
+    kept = candidates.where(F.col(RANK).isin(accepted_ranks))
+    return keep_first(kept, S.KEY, [RANK]).select(*S.STORED_COLUMNS)
 
-    The micro-batch feeds several jobs (status, checks, append), so it is
-    persisted for the duration of the batch and released afterwards.
+
+def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> tuple[list, DataFrame, DataFrame]:
+    """Decide every file of ``batch`` as a file-by-file load in arrival order would.
+
+    Returns ``(decisions, rows, candidates)``: decisions as tuples
+    ``(file_name, accepted, reason, rows_read)`` in arrival order, the rows to
+    append (stored columns, not yet in stored form), and the persisted
+    candidate rows they derive from, which the caller releases after use.
     """
+    spark = batch.sparkSession
+    info, ranks = _file_order(batch, feed_files)
+    rank = {r[S.FEED_FILE]: i for i, r in enumerate(info)}
+    state, reason = {}, {}
+    for r in info:
+        if r[feed.REJECTED]:
+            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "unparsable value"
+        elif r[feed.HAS_CHANNEL]:
+            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "column the table lacks: canal"
+    pending = [n for n in rank if n not in state]
+    cand = _candidates(batch, feed_files, pending, stored, ranks).persist()
+    broken = (
+        cand.where(F.size(quality.row_rules(cand)) > 0)
+        .select(F.col(S.KEY).alias("_id"), F.col(RANK).alias("_f"))
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    holders = cand.where(F.col(S.KEY).isNotNull()).select(F.col(S.KEY).alias("_hid"), F.col(RANK).alias("_g")).distinct()
+    # Each violating row with the earlier files holding its id; a row no
+    # earlier file covers (always so for a NULL id) keeps one row with no file.
+    deps = broken.join(
+        holders, (F.col("_id") == F.col("_hid")) & (F.col("_g") < F.col("_f")), "left"
+    ).persist()
+    try:
+        while pending:
+            known = spark.createDataFrame([(rank[n], ok) for n, ok in state.items()], "_g int, _accepted boolean")
+            per_row = (
+                deps.where(F.col("_f").isin([rank[n] for n in pending]))
+                .join(F.broadcast(known), "_g", "left")
+                .groupBy("_f", "_row")
+                .agg(
+                    F.max(F.coalesce(F.col("_accepted"), F.lit(False))).alias("covered"),
+                    F.max(F.col("_g").isNotNull() & F.col("_accepted").isNull()).alias("open"),
+                )
+            )
+            per_file = {
+                r["_f"]: (r["blocked"], r["waiting"])
+                for r in per_row.groupBy("_f")
+                .agg(
+                    F.max(~F.col("covered") & ~F.col("open")).alias("blocked"),
+                    F.max(~F.col("covered") & F.col("open")).alias("waiting"),
+                )
+                .collect()
+            }
+            before = len(pending)
+            for name in pending:
+                blocked, waiting = per_file.get(rank[name], (False, False))
+                if blocked:
+                    state[name], reason[name] = False, "rule violations"
+                elif not waiting:
+                    state[name], reason[name] = True, ""
+            pending = [n for n in pending if n not in state]
+            if len(pending) == before:
+                raise RuntimeError("file decisions made no progress")
+    finally:
+        deps.unpersist()
+    decisions = [(r[S.FEED_FILE], state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]], r["rows_read"]) for r in info]
+    accepted = [rank[n] for n, ok in state.items() if ok]
+    return decisions, rows_to_append(cand, accepted), cand
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str = "UTC") -> list:
+    """Judge and append the files of one micro-batch; returns the decisions."""
     batch = batch.persist()
     try:
         return _ingest(batch, batch_id, table, paths, zone)
@@ -67,39 +153,47 @@ def ingest_file(batch: DataFrame, batch_id: int, table: StoredTable, paths: Inge
         batch.unpersist()
 
 
-def _ingest(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str) -> str:
+def _ingest(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPaths, zone: str) -> list:
     spark = batch.sparkSession
     names = [r[0] for r in batch.select(S.FEED_FILE).distinct().collect()]
     if not names:
-        return "empty"
+        return []
     feed_files = spark.read.parquet(paths.feed_files).where(F.col("file_name").isin(names))
     feed.require_columns(feed_files)
-    info = feed.file_info(batch, feed_files).first()
-    if info[feed.REJECTED]:
-        _reject(spark, paths.rejected, names, "unparsable value", info["rows_read"], batch_id)
-        return "rejected"
-    if feed_files.where(F.array_contains(parsing.header_columns("header"), S.CHANNEL)).count():
-        _reject(spark, paths.rejected, names, "column the table lacks: canal", info["rows_read"], batch_id)
-        return "rejected"
-    rows = feed.accepted_rows(batch, feed_files, check_headers=False)
-    cleaned = flag_unusual_amount(fill_rejected_amount(keep_first(rows, S.KEY, feed.FEED_ORDER)))
-    batch_rows = cleaned.select(*S.STORED_COLUMNS)
-    remaining = quality.new_rows(batch_rows, table.read())
-    broken = load.batch_violations(remaining, table.read()).count()
-    if broken:
-        _reject(spark, paths.rejected, names, f"{broken} rule violations", info["rows_read"], batch_id)
-        return "rejected"
-    table.append(load.stored_form(remaining, zone))
-    table.refresh()
-    return "appended"
-
-
-def run_ingest(spark: SparkSession, table: StoredTable, paths: IngestPaths, zone: str = "UTC"):
-    """Process every landed file not yet committed, one file per micro-batch, then stop."""
-    ensure_folder(spark, paths.rejected, REJECT_SCHEMA)
+    stored = table.read()
+    log = spark.read.schema(DECISION_SCHEMA).parquet(paths.decisions).where(F.col("batch_id") == batch_id)
+    logged = [tuple(r)[:4] for r in log.collect()]
+    if logged:
+        # A re-run batch keeps the decisions it logged the first time.
+        accepted = [d[0] for d in logged if d[1]]
+        _, ranks = _file_order(batch, feed_files)
+        cand = _candidates(batch, feed_files, accepted, stored, ranks).persist()
+        rows = rows_to_append(cand, [r[RANK] for r in ranks.where(F.col(S.FEED_FILE).isin(accepted)).collect()])
+        decisions = logged
+    else:
+        decisions, rows, cand = judge_files(batch, feed_files, stored)
+        report = spark.createDataFrame([(*d, batch_id) for d in decisions], DECISION_SCHEMA)
+        report.write.mode("append").parquet(paths.decisions)
+    try:
+        table.append(load.stored_form(rows, zone))
+        table.refresh()
+    finally:
+        cand.unpersist()
+    return decisions
+
+
+def run_ingest(
+    spark: SparkSession,
+    table: StoredTable,
+    paths: IngestPaths,
+    zone: str = "UTC",
+    max_files_per_trigger: int | None = None,
+):
+    """Process every landed file not yet committed, then stop."""
+    ensure_folder(spark, paths.decisions, DECISION_SCHEMA)
     query = (
-        landing_stream(spark, paths.landing, max_files_per_trigger=1)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_file(df, batch_id, table, paths, zone))
+        landing_stream(spark, paths.landing, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, table, paths, zone))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
