@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from spendwatch import schema as S
 from spendwatch.functions.storage import utc_text
@@ -84,22 +83,12 @@ class StoredTable:
 def parquet_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> StoredTable:
     """A Parquet-folder table at ``path``, created empty (or from ``seed`` rows) when absent."""
     table = StoredTable(spark, path=path)
-    if not _exists(spark, path):
-        start = conform(seed) if seed is not None else spark.createDataFrame([], S.STORED_SCHEMA)
-        start.write.mode("errorifexists").parquet(path)
+    start = conform(seed) if seed is not None else spark.createDataFrame([], S.STORED_SCHEMA)
+    # "ignore" writes nothing when the table is already there.
+    start.write.mode("ignore").parquet(path)
     return table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(S.STORED_SCHEMA).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
-        raise
-    return True
-
-
 # Parquet tables accept NOT NULL but do not keep or enforce it, so the rules
 # are also recorded as table properties, where loads and audits read them.
 REQUIRED_PROPERTY = "spendwatch.required_columns"

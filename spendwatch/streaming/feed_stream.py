@@ -76,12 +76,7 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
 
 def ensure_folder(spark: SparkSession, path: str, schema) -> None:
     """Create an empty Parquet dataset at ``path`` unless one is there."""
-    try:
-        spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def _report_rejects(rows: DataFrame, feed_files: DataFrame, path: str, batch_id: int) -> None:

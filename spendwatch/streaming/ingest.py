@@ -41,6 +41,10 @@ from spendwatch.streaming.feed_stream import ensure_folder, landing_stream
 
 DECISION_SCHEMA = "file_name string, accepted boolean, reason string, rows_read bigint, batch_id bigint"
 RANK = "_file_rank"
+# Files judged per micro-batch at most. The per-file decisions of a batch are
+# gathered on the driver, so a backlog of landed files is taken in bounded
+# batches rather than all at once.
+FILES_PER_TRIGGER = 1000
 
 
 @dataclass
@@ -189,10 +193,11 @@ def run_ingest(
     zone: str = "UTC",
     max_files_per_trigger: int | None = None,
 ):
-    """Process every landed file not yet committed, then stop."""
+    """Process every landed file not yet committed, at most ``max_files_per_trigger`` per batch, then stop."""
     ensure_folder(spark, paths.decisions, DECISION_SCHEMA)
+    per_trigger = min(max_files_per_trigger or FILES_PER_TRIGGER, FILES_PER_TRIGGER)
     query = (
-        landing_stream(spark, paths.landing, max_files_per_trigger=max_files_per_trigger)
+        landing_stream(spark, paths.landing, max_files_per_trigger=per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, table, paths, zone))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
