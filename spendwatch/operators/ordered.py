@@ -6,13 +6,19 @@ one task. A customer can own a large share of all transactions, so instead:
 1. range-partition the rows on ``(g, o...)``: Spark samples the keys, so each
    partition holds a contiguous, similar-sized slice of the global order and a
    large group spans many partitions (its *chunks*);
-2. take the lag inside each ``(g, chunk)``: groups of bounded size;
+2. sort each partition and take the previous row in one streaming pass over
+   its Arrow batches (``mapInArrow``): a narrow step, so the range shuffle is
+   the only shuffle of the full rows;
 3. the first row of a chunk takes the last value of the group's previous
    chunk, found from one row per ``(g, chunk)``: a small table.
 
-Steps 2 and 3 only ever hold one chunk of one group in a task. The order
-columns must make the order total (e.g. end with a unique id); they sort
-ascending with NULLs last, as SQL's ``ORDER BY`` does in most databases.
+A window over ``(g, chunk)`` would compute step 2 too, but Spark cannot see
+that range-partitioned rows are already clustered by chunk and would shuffle
+every row a second time; the Arrow pass only compares neighbouring rows, with
+vectorised pyarrow kernels, and keeps one row between batches.
+
+The order columns must make the order total (e.g. end with a unique id); they
+sort ascending with NULLs last, as SQL's ``ORDER BY`` does in most databases.
 
 Range bounds come from a seeded sample, and a plan that computed the range
 shuffle twice could draw two different sets of bounds. The chunked rows are
@@ -22,12 +28,63 @@ therefore written once with a reliable ``checkpoint()`` (to the shared
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendwatch.session import checkpoint_root
 
 CHUNK = "_chunk"
+LOCAL_PREV = "_local_prev"
+IS_FIRST = "_is_first"
+IS_LAST = "_is_last"
+
+
+def _same(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Element-wise null-safe equality (two NULLs are the same group)."""
+    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+    return pc.or_(both_null, pc.fill_null(pc.equal(a, b), False))
+
+
+def neighbours(batches: Iterator[pa.RecordBatch], group: str, value: str) -> Iterator[pa.RecordBatch]:
+    """Mark each row of a sorted stream against its neighbours in the same group.
+
+    Adds ``_local_prev`` (``value`` of the row before, NULL when that row is
+    of another group or there is none), ``_is_first`` and ``_is_last`` (no
+    row before / after in the same group). One row is held back between
+    batches, since whether it is last depends on the next batch.
+    """
+    held = None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        g, v = batch.column(group), batch.column(value)
+        if held is None:
+            before_g, before_v = pa.nulls(1, g.type), pa.nulls(1, v.type)
+            has_before = pa.array([False] + [True] * (n - 1))
+        else:
+            before_g, before_v = held.column(group), held.column(value)
+            has_before = pa.array([True] * n)
+        prev_g = pa.concat_arrays([before_g, g.slice(0, n - 1)])
+        prev_v = pa.concat_arrays([before_v, v.slice(0, n - 1)])
+        same_prev = pc.and_(has_before, _same(g, prev_g))
+        marked = (
+            batch.append_column(LOCAL_PREV, pc.if_else(same_prev, prev_v, pa.nulls(n, v.type)))
+            .append_column(IS_FIRST, pc.invert(same_prev))
+        )
+        if held is not None:
+            yield held.append_column(IS_LAST, pc.invert(_same(before_g, g.slice(0, 1))))
+        if n > 1:
+            last = pc.invert(_same(g.slice(0, n - 1), g.slice(1)))
+            yield marked.slice(0, n - 1).append_column(IS_LAST, last)
+        held = marked.slice(n - 1)
+    if held is not None:
+        yield held.append_column(IS_LAST, pa.array([True]))
 
 
 def with_previous(
@@ -46,26 +103,32 @@ def with_previous(
     """
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(n, F.col(group), *sort).withColumn(CHUNK, F.spark_partition_id())
-    w = Window.partitionBy(group, CHUNK).orderBy(*sort)
-    checkpoint_root(df.sparkSession)
-    local = (
-        ranged.withColumn("_local_prev", F.lag(value).over(w))
-        .withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-        .checkpoint(eager=True)
+    ranged = (
+        df.repartitionByRange(n, F.col(group).asc_nulls_first(), *sort)
+        .withColumn(CHUNK, F.spark_partition_id())
+        .sortWithinPartitions(F.col(group).asc_nulls_first(), *sort)
     )
+    value_type = df.schema[value].dataType
+    marked_schema = StructType(
+        ranged.schema.fields
+        + [
+            StructField(LOCAL_PREV, value_type, True),
+            StructField(IS_FIRST, BooleanType(), False),
+            StructField(IS_LAST, BooleanType(), False),
+        ]
+    )
+    checkpoint_root(df.sparkSession)
+    local = ranged.mapInArrow(lambda it: neighbours(it, group, value), marked_schema).checkpoint(eager=True)
     # One row per (group, chunk): the chunk's last value, then the previous
     # chunk's last value for the same group. A group has at most n chunks.
-    tails = local.where(F.col("_is_last")).select(group, CHUNK, F.col(value).alias("_tail"))
+    tails = local.where(F.col(IS_LAST)).select(group, CHUNK, F.col(value).alias("_tail"))
     carry = tails.select(
-        group, CHUNK, F.lag("_tail").over(Window.partitionBy(group).orderBy(CHUNK)).alias("_carry")
-    )
-    firsts = (
-        local.where(F.col("_is_first"))
-        .join(carry, [group, CHUNK], "left")
-        .withColumn(out, F.col("_carry"))
-        .drop("_carry")
+        F.col(group).alias("_carry_group"),
+        F.col(CHUNK).alias("_carry_chunk"),
+        F.lag("_tail").over(Window.partitionBy(group).orderBy(CHUNK)).alias(out),
     )
-    rest = local.where(~F.col("_is_first")).withColumn(out, F.col("_local_prev"))
-    return firsts.unionByName(rest).drop("_local_prev", "_is_first", "_is_last", CHUNK)
+    # Null-safe on the group: NULL is one group, as in a window's PARTITION BY.
+    on = F.col(group).eqNullSafe(F.col("_carry_group")) & (F.col(CHUNK) == F.col("_carry_chunk"))
+    firsts = local.where(F.col(IS_FIRST)).join(carry, on, "left").drop("_carry_group", "_carry_chunk")
+    rest = local.where(~F.col(IS_FIRST)).withColumn(out, F.col(LOCAL_PREV))
+    return firsts.unionByName(rest).drop(LOCAL_PREV, IS_FIRST, IS_LAST, CHUNK)
