@@ -306,6 +306,13 @@ def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_alert_counts(anomalies.spend_alerts(_history(spark, data_dir)), session_zone(spark))
 
 
+def alerts_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend alerts the feed's new rows would raise, per acquirer and feed day."""
+    return reports.alerts_by_sender(
+        _cleaned(spark, data_dir), read_table(spark, data_dir, "feed_files"), _history(spark, data_dir)
+    )
+
+
 # ---- single steps of the spend-jump report and of the load -------------------
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.operators import anomalies, quality
 from spendwatch.operators.dedup import dropped_copies
+from spendwatch.operators.joins import join_per_file
+from spendwatch.plans import load
 from spendwatch.sources import feed
 
 # A feed file for day D covers times from 23:30 on the day before D.
@@ -138,3 +140,62 @@ def daily_alert_counts(alerts: DataFrame, zone: str) -> DataFrame:
         )
         .orderBy("day")
     )
+
+
+def alerts_by_sender(cleaned: DataFrame, feed_files: DataFrame, stored: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Spend alerts the feed's new rows raise, per sender and feed day.
+
+    Output: ``sender, feed_date, files, new_approved_rows, alerts,
+    critical_alerts, customers``, one row per sender and day with a delivered
+    file, ordered by day then sender (NULLs last). ``new_approved_rows`` and the alert
+    counts cover the cleaned rows that are storable (break no row rule) and
+    whose id is not yet stored; each such row's alert is judged against its
+    customer's full history with all of them added, as if the whole feed were
+    loaded. A sender whose alert count jumps against its approved volume is
+    worth a look before its files are loaded.
+
+    Alerts are computed over the affected region only (see
+    :func:`~spendwatch.operators.anomalies.affected_region`). File and alert
+    rows meet in one grouped aggregate, so NULL senders group like any other.
+    """
+    storable = cleaned.where(F.size(quality.row_rules(cleaned)) == 0)
+    fresh = quality.new_rows(storable, stored)
+    _, region = anomalies.affected_region(stored, load.stored_form(fresh, zone))
+    alerts = anomalies.region_alerts(region).select(S.KEY, S.CUSTOMER, S.FLAG)
+    alert_rows = alerts.join(fresh.select(S.KEY, S.FEED_FILE), S.KEY)
+    files = feed_files.select(F.col("file_name").alias(S.FEED_FILE), "sender", "feed_date")
+    approved_per_file = (
+        fresh.where(F.col(S.STATUS) == S.APPROVED)
+        .groupBy(S.FEED_FILE)
+        .agg(F.count(F.lit(1)).alias("_approved"))
+    )
+    per_file = join_per_file(files, approved_per_file, feed_files, "left").select(
+        "sender",
+        "feed_date",
+        F.lit(1).alias("_file"),
+        F.coalesce(F.col("_approved"), F.lit(0)).alias("_approved"),
+        F.lit(False).alias("_alert"),
+        F.lit(False).alias("_critical"),
+        F.lit(None).cast("string").alias("_customer"),
+    )
+    per_alert = join_per_file(alert_rows, files, feed_files).select(
+        "sender",
+        "feed_date",
+        F.lit(0).alias("_file"),
+        F.lit(0).cast("bigint").alias("_approved"),
+        F.lit(True).alias("_alert"),
+        F.col(S.FLAG).alias("_critical"),
+        F.col(S.CUSTOMER).alias("_customer"),
+    )
+    return (
+        per_file.unionByName(per_alert)
+        .groupBy("sender", "feed_date")
+        .agg(
+            F.sum("_file").cast("bigint").alias("files"),
+            F.sum("_approved").cast("bigint").alias("new_approved_rows"),
+            F.count_if(F.col("_alert")).alias("alerts"),
+            F.count_if(F.col("_critical")).alias("critical_alerts"),
+            F.count_distinct("_customer").alias("customers"),
+        )
+        .orderBy(F.asc_nulls_last("feed_date"), F.asc_nulls_last("sender"))
+    )

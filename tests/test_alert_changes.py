@@ -53,3 +53,43 @@ def test_region_recompute_equals_full_recompute(spark):
     only_new = reports.batch_alerts(old, new).collect()
     new_ids = {r[0] for r in rows[450:]}
     assert {a.id_transaccion for a in only_new} == {a.id_transaccion for a in full_after.collect() if a.id_transaccion in new_ids}
+
+
+CLEAN_SCHEMA = (
+    "id_transaccion string, id_cliente string, fecha_hora timestamp_ntz, monto_usd double, tipo_comercio string, "
+    "estado_transaccion string, canal string, es_monto_inusual boolean, feed_file string, line_no bigint"
+)
+FILES_SCHEMA = "file_name string, feed_date date, arrived_at timestamp, header string, sender string"
+
+
+def test_alerts_by_sender_counts_new_storable_rows_only(spark):
+    history = stored(spark, [("H1", "C", datetime.datetime(2026, 6, 13, 10), "10.00", "aprobada")])
+    day = datetime.datetime(2026, 6, 14)
+    cleaned = spark.createDataFrame(
+        [
+            ("N1", "C", day.replace(hour=9), 60.0, "internacional", "aprobada", None, True, "f1", 2),
+            ("N2", "D", day.replace(hour=10), 5.0, "nacional", "aprobada", None, False, "f1", 3),
+            ("N3", "C", day.replace(hour=12), 400.0, "nacional", "aprobada", None, False, "f2", 2),
+            # A negative amount breaks a stored-table rule, so the row cannot be stored.
+            ("N4", "E", day.replace(hour=13), -12.5, "nacional", "aprobada", None, False, "f2", 3),
+            # Already stored: not a new row.
+            ("H1", "C", day.replace(hour=14), 90.0, "nacional", "aprobada", None, False, "f2", 4),
+        ],
+        CLEAN_SCHEMA,
+    )
+    header = "id_transaccion,id_cliente,fecha_hora,monto_usd,tipo_comercio,estado_transaccion"
+    arrived = datetime.datetime(2026, 6, 15, 0, 30)
+    files = spark.createDataFrame(
+        [
+            ("f1", datetime.date(2026, 6, 14), arrived, header, "s1"),
+            ("f2", datetime.date(2026, 6, 14), arrived, header, None),
+            ("f3", datetime.date(2026, 6, 15), arrived, header, "s1"),
+        ],
+        FILES_SCHEMA,
+    )
+    got = [tuple(r) for r in reports.alerts_by_sender(cleaned, files, history).collect()]
+    assert got == [
+        ("s1", datetime.date(2026, 6, 14), 1, 2, 1, 1, 1),
+        (None, datetime.date(2026, 6, 14), 1, 1, 1, 0, 1),
+        ("s1", datetime.date(2026, 6, 15), 1, 0, 0, 0, 0),
+    ]

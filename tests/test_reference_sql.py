@@ -11,7 +11,10 @@ from spendwatch import jobs
 from tests.helpers import duck, rows
 
 SQL_FILES = sorted((Path(jobs.__file__).parent).rglob("*.sql"))
-ORDERED = {"spend_anomalies", "alerts_in_date_range", "new_batch_alerts", "daily_fraud_run", "customer_history"}
+ORDERED = {
+    "spend_anomalies", "alerts_in_date_range", "new_batch_alerts", "daily_fraud_run", "customer_history",
+    "alerts_by_sender",
+}
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
@@ -31,6 +34,7 @@ def test_query_matches_reference_sql(spark, small_dir, sql_file):
     [
         "spend_anomalies", "clean_transactions", "check_unique_key", "duplicate_variants", "quality_violations",
         "late_row_alert_changes", "retry_load_skip_existing", "daily_fraud_run", "check_not_null",
+        "alerts_by_sender",
     ],
 )
 def test_odd_tables_match_reference_sql(spark, data_root, name):
