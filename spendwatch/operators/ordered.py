@@ -9,8 +9,11 @@ one task. A customer can own a large share of all transactions, so instead:
 2. sort each partition and take the previous row in one streaming pass over
    its Arrow batches (``mapInArrow``): a narrow step, so the range shuffle is
    the only shuffle of the full rows;
-3. the first row of a chunk takes the last value of the group's previous
-   chunk, found from one row per ``(g, chunk)``: a small table.
+3. only the first row of a partition can have its previous row in another
+   partition: the last row of the nearest non-empty partition before it, when
+   that row is of the same group. One row per partition on each side, so
+   this carry table has at most as many rows as there are partitions and is
+   broadcast.
 
 A window over ``(g, chunk)`` would compute step 2 too, but Spark cannot see
 that range-partitioned rows are already clustered by chunk and would shuffle
@@ -40,8 +43,8 @@ from spendwatch.session import checkpoint_root
 
 CHUNK = "_chunk"
 LOCAL_PREV = "_local_prev"
-IS_FIRST = "_is_first"
-IS_LAST = "_is_last"
+CHUNK_START = "_chunk_start"
+CHUNK_END = "_chunk_end"
 
 
 def _same(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -51,12 +54,12 @@ def _same(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def neighbours(batches: Iterator[pa.RecordBatch], group: str, value: str) -> Iterator[pa.RecordBatch]:
-    """Mark each row of a sorted stream against its neighbours in the same group.
+    """Mark each row of a sorted stream against the row before it.
 
     Adds ``_local_prev`` (``value`` of the row before, NULL when that row is
-    of another group or there is none), ``_is_first`` and ``_is_last`` (no
-    row before / after in the same group). One row is held back between
-    batches, since whether it is last depends on the next batch.
+    of another group or there is none), ``_chunk_start`` and ``_chunk_end``
+    (first / last row of the stream). One row is held back between batches,
+    since whether it is last depends on the next batch.
     """
     held = None
     for batch in batches:
@@ -75,16 +78,15 @@ def neighbours(batches: Iterator[pa.RecordBatch], group: str, value: str) -> Ite
         same_prev = pc.and_(has_before, _same(g, prev_g))
         marked = (
             batch.append_column(LOCAL_PREV, pc.if_else(same_prev, prev_v, pa.nulls(n, v.type)))
-            .append_column(IS_FIRST, pc.invert(same_prev))
+            .append_column(CHUNK_START, pc.invert(has_before))
         )
         if held is not None:
-            yield held.append_column(IS_LAST, pc.invert(_same(before_g, g.slice(0, 1))))
+            yield held.append_column(CHUNK_END, pa.array([False]))
         if n > 1:
-            last = pc.invert(_same(g.slice(0, n - 1), g.slice(1)))
-            yield marked.slice(0, n - 1).append_column(IS_LAST, last)
+            yield marked.slice(0, n - 1).append_column(CHUNK_END, pa.array([False] * (n - 1)))
         held = marked.slice(n - 1)
     if held is not None:
-        yield held.append_column(IS_LAST, pa.array([True]))
+        yield held.append_column(CHUNK_END, pa.array([True]))
 
 
 def with_previous(
@@ -113,22 +115,32 @@ def with_previous(
         ranged.schema.fields
         + [
             StructField(LOCAL_PREV, value_type, True),
-            StructField(IS_FIRST, BooleanType(), False),
-            StructField(IS_LAST, BooleanType(), False),
+            StructField(CHUNK_START, BooleanType(), False),
+            StructField(CHUNK_END, BooleanType(), False),
         ]
     )
     checkpoint_root(df.sparkSession)
     local = ranged.mapInArrow(lambda it: neighbours(it, group, value), marked_schema).checkpoint(eager=True)
-    # One row per (group, chunk): the chunk's last value, then the previous
-    # chunk's last value for the same group. A group has at most n chunks.
-    tails = local.where(F.col(IS_LAST)).select(group, CHUNK, F.col(value).alias("_tail"))
-    carry = tails.select(
-        F.col(group).alias("_carry_group"),
+    # One row per non-empty chunk: its first row's group and its last row's
+    # group and value. The previous non-empty chunk's last row is the first
+    # row's predecessor in the global order; it carries over only within the
+    # same group (null-safe: NULL is one group, as in a window's PARTITION BY).
+    starts = local.where(F.col(CHUNK_START)).select(CHUNK, F.col(group).alias("_start_group"))
+    ends = local.where(F.col(CHUNK_END)).select(
+        CHUNK, F.col(group).alias("_end_group"), F.col(value).alias("_end_value")
+    )
+    by_chunk = Window.orderBy(CHUNK)
+    carry = starts.join(ends, CHUNK).select(
         F.col(CHUNK).alias("_carry_chunk"),
-        F.lag("_tail").over(Window.partitionBy(group).orderBy(CHUNK)).alias(out),
+        F.when(
+            F.col("_start_group").eqNullSafe(F.lag("_end_group").over(by_chunk)),
+            F.lag("_end_value").over(by_chunk),
+        ).alias("_carry"),
+    )
+    # At most n rows: broadcast, and the full rows are never shuffled again.
+    on = F.col(CHUNK_START) & (F.col(CHUNK) == F.col("_carry_chunk"))
+    return (
+        local.join(F.broadcast(carry), on, "left")
+        .withColumn(out, F.when(F.col(CHUNK_START), F.col("_carry")).otherwise(F.col(LOCAL_PREV)))
+        .drop("_carry_chunk", "_carry", LOCAL_PREV, CHUNK_START, CHUNK_END, CHUNK)
     )
-    # Null-safe on the group: NULL is one group, as in a window's PARTITION BY.
-    on = F.col(group).eqNullSafe(F.col("_carry_group")) & (F.col(CHUNK) == F.col("_carry_chunk"))
-    firsts = local.where(F.col(IS_FIRST)).join(carry, on, "left").drop("_carry_group", "_carry_chunk")
-    rest = local.where(~F.col(IS_FIRST)).withColumn(out, F.col(LOCAL_PREV))
-    return firsts.unionByName(rest).drop(LOCAL_PREV, IS_FIRST, IS_LAST, CHUNK)

@@ -76,9 +76,8 @@ def test_neighbours_across_batch_boundaries():
         assert [r["k"] for r in got] == [r[2] for r in rows]
         for i, r in enumerate(got):
             same_before = i > 0 and rows[i - 1][0] == rows[i][0]
-            same_after = i + 1 < len(rows) and rows[i + 1][0] == rows[i][0]
-            assert r["_is_first"] == (not same_before)
-            assert r["_is_last"] == (not same_after)
+            assert r["_chunk_start"] == (i == 0)
+            assert r["_chunk_end"] == (i == len(rows) - 1)
             assert r["_local_prev"] == (rows[i - 1][3] if same_before else None)
 
 
