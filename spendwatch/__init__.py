@@ -9,4 +9,12 @@ Subpackages:
 * ``streaming``: jobs that follow files or rows as they arrive.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions sent to Spark's Python workers carry their code along, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
