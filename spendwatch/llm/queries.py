@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import licenses, mixing, packing, quality_classifier, quality_rules, token_counts
+from spendwatch.llm import licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts
 
 TOKEN_LIMIT = 512
 END_TOKEN = 2
@@ -55,3 +55,8 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     labels = _table(spark, data_dir, "labels")
     return quality_classifier.with_quality(docs, labels, host=F.col("source"), path=F.col("lang")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its 4-word n-grams and the smallest id among its near duplicates."""
+    return ngram_join.with_components(_table(spark, data_dir, "documents"))
