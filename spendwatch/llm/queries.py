@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts
+from spendwatch.llm import language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts
 
 TOKEN_LIMIT = 512
 END_TOKEN = 2
@@ -60,3 +60,9 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its 4-word n-grams and the smallest id among its near duplicates."""
     return ngram_join.with_components(_table(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a language model that a tenth of the documents is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.with_scores(_table(spark, data_dir, "documents"), held_out)

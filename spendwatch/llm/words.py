@@ -23,21 +23,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
 BYTE_HASHES = mixed((LOWER.astype(np.uint64) + np.uint64(1)) * BASE)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, in order."""
+def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, in order, and a smaller number for its last two bytes."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     inside = IS_WORD[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     # Each byte's hash times a power of BASE for its place in the word.
     longest = int((ends - starts).max())
     powers = np.cumprod(np.full(longest, BASE))
     letters = np.flatnonzero(inside)
     first = np.concatenate(([0], np.cumsum(ends - starts)[:-1]))
     places = np.arange(len(letters)) - np.repeat(first, ends - starts)
-    return mixed(np.add.reduceat(BYTE_HASHES[data[letters]] * powers[places], first))
+    hashes = mixed(np.add.reduceat(BYTE_HASHES[data[letters]] * powers[places], first))
+    endings = LOWER[data[ends - 1]].astype(np.int64) * 256 + np.where(ends - starts > 1, LOWER[data[ends - 2]], 0)
+    return hashes, endings
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    return words_and_endings(text)[0]
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
