@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch.llm import recurrent
-from spendwatch.llm.tables import saved
+from spendwatch.llm.tables import most_frequent, saved
 from spendwatch.llm.words import words_and_endings
 
 # The end of a text is a word of its own.
@@ -29,7 +29,7 @@ ENDINGS = 32
 CLASSES = OWN_CLASSES + ENDINGS
 SMOOTHING = 0.1
 # Counts of the most frequent words travel with the tasks; those of all others are joined.
-LISTED = 1_000_000
+LISTED = 500_000
 # Documents from which the network gets its first weights, and how often it sees them.
 FIRST_DOCUMENTS = 1_000
 FIRST_ROUNDS = 4
@@ -101,7 +101,7 @@ def train_network(texts: DataFrame, classes: Classes) -> dict[str, np.ndarray]:
 
     def averaged(some: DataFrame, rate: float, rounds: int, lanes: int) -> dict[str, np.ndarray]:
         made = some.mapInArrow(lambda batches: sums(batches, rate, rounds, lanes), "at int, sum double, learnt double")
-        rows = made.groupBy("at").agg((F.sum("sum") / F.sum("learnt")).alias("value")).toPandas().sort_values("at")
+        rows = made.groupBy("at").agg((F.sum("sum") / F.sum("learnt")).alias("value")).toArrow().to_pandas().sort_values("at")
         return recurrent.shaped(rows["value"].to_numpy(), CLASSES) if len(rows) else weights
 
     column = texts.columns[0]
@@ -123,7 +123,7 @@ def with_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = marked.where("NOT held_out").select(text_col)
     counts = saved(count_words(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED).select("word", "n").toPandas()
+    listed = most_frequent(counts.select("word", "n"), LISTED).toArrow().to_pandas().sort_values(["n", "word"], ascending=False)
     frequent = listed["word"].to_numpy(np.int64).view(np.uint64)[:OWN_CLASSES]
     # How much count each class has, smoothed like the words in it.
     mass = np.zeros(CLASSES)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from spendwatch.llm.components import components
-from spendwatch.llm.tables import saved
+from spendwatch.llm.tables import most_frequent, saved
 from spendwatch.llm.words import shingles
 
 WORDS = 4
@@ -33,7 +33,7 @@ PERCENT = 85
 # Only n-grams of at least so many documents are listed as frequent, and at most
 # so many of them. They only put n-grams in order: any list gives the same links.
 FREQUENT = 3
-MOST_FREQUENT = 1_000_000
+MOST_FREQUENT = 500_000
 KEY_BITS = 40
 # Ids up to this number are broadcast to pick out documents.
 MAX_BROADCAST_IDS = 2_000_000
@@ -101,7 +101,8 @@ def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[int,
             yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n[often])], names=["key", "n"])
 
     dealt = docs.select(text_col).mapInArrow(deal, "part int, keys binary").repartition("part")
-    top = dealt.mapInArrow(count, "key long, n long").orderBy(F.desc("n"), "key").limit(MOST_FREQUENT).toPandas().sort_values("key")
+    counts = saved(dealt.mapInArrow(count, "key long, n long"))
+    top = most_frequent(counts, MOST_FREQUENT).toArrow().to_pandas().sort_values("key")
     return dropped, top["key"].to_numpy(np.uint64), top["n"].to_numpy(np.int64)
 
 

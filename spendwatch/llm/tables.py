@@ -31,3 +31,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: dict[str, str], how: s
         groups = F.broadcast(groups)
     on = [rows[r].eqNullSafe(groups[g]) for r, g in keys.items()]
     return rows.join(groups, on, how).drop(*(groups[g] for g in keys.values()))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``limit``, down to some least ``n``: small enough for the driver.
+
+    ``counts`` is read twice. No rows are sorted: the least ``n`` comes from a
+    histogram of logarithms.
+    """
+    size = F.floor(8 * F.log2("n"))
+    left, least = limit, None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)
