@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from spendwatch.schema import MISSING_AMOUNT_TOKENS
 
 # 'yyyy-MM-dd HH:mm:ss', 'T' allowed for the space, optional fraction.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # Optionally signed decimal number: digits with an optional fraction.
-AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -32,21 +32,25 @@ def unstorable_amount(amount: str | Column) -> Column:
     return a.isNotNull() & (cents.isNull() | (cents < 0))
 
 
-def instant(wall_clock: str | Column, zone: str, session_zone: str) -> Column:
+EPOCH = "1970-01-01 00:00:00"
+
+
+def instant(wall_clock: str | Column, zone: str) -> Column:
     """Read a zone-less wall-clock time as a time in ``zone`` and return the instant.
 
-    ``session_zone`` is the session's time zone, which Spark uses to
-    interpret a TIMESTAMP_NTZ cast to TIMESTAMP; converting between the two
-    zones first makes the result independent of the session setting.
+    The result comes from the microseconds since 1970 in UTC, so the session's
+    time zone, whose clocks may repeat or skip an hour, has no part in it.
     """
-    shifted = F.convert_timezone(F.lit(zone), F.lit(session_zone), _col(wall_clock).cast("timestamp_ntz"))
-    return shifted.cast("timestamp")
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall_clock).cast("timestamp_ntz"))
+    seconds = (utc - F.lit(EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
 
 
-def utc_text(ts: str | Column, session_zone: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render an instant as text in UTC, whatever the session's time zone."""
-    wall = F.convert_timezone(F.lit(session_zone), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def utc_text(ts: str | Column) -> Column:
+    """Render an instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    seconds = F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(20,0)") / 1_000_000
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.substring((F.lit(EPOCH).cast("timestamp_ntz") + since).cast("string"), 1, 19)
 
 
 def flag(value: str | Column) -> Column:

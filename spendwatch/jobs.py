@@ -39,7 +39,7 @@ def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _utc(spark: SparkSession, text: str):
-    return instant(F.lit(text), "UTC", session_zone(spark))
+    return instant(F.lit(text), "UTC")
 
 
 def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> store.StoredTable:
@@ -206,7 +206,7 @@ def transactions_by_status(spark: SparkSession, data_dir: str, status: str = S.A
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows as JSON records keyed by column name, NULLs kept."""
-    return store.json_records(_history(spark, data_dir), session_zone(spark))
+    return store.json_records(_history(spark, data_dir))
 
 
 def layout_customer_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.functions import storage
 from spendwatch.operators import quality
-from spendwatch.session import session_zone
 from spendwatch.sources.store import StoredTable
 
 BATCH_LOCATOR = [S.KEY]
@@ -41,7 +40,7 @@ def stored_form(batch: DataFrame, zone: str = "UTC") -> DataFrame:
     return batch.select(
         F.col(S.KEY),
         F.col(S.CUSTOMER),
-        storage.instant(S.TIME, zone, session_zone(batch.sparkSession)).alias(S.TIME),
+        storage.instant(S.TIME, zone).alias(S.TIME),
         storage.money(S.AMOUNT).alias(S.AMOUNT),
         F.col(S.MERCHANT),
         F.col(S.STATUS),
@@ -74,23 +73,14 @@ class LoadResult:
     violation_count: int
     violations: list
     extra_columns: list
+    # Every violating row with its rule, as a DataFrame; ``violations`` holds the first ones.
+    all_violations: DataFrame | None = None
 
     @property
     def refused(self) -> bool:
         return not self.loaded
 
 
-class LoadRefused(RuntimeError):
-    """A batch broke the stored table's rules and nothing was written."""
-
-    def __init__(self, result: LoadResult):
-        super().__init__(
-            f"load refused: {result.violation_count} violations, extra columns {result.extra_columns}; "
-            f"first: {result.violations[:5]}"
-        )
-        self.result = result
-
-
 def load(
     batch: DataFrame,
     table: StoredTable,
@@ -102,7 +92,8 @@ def load(
 
     ``on_conflict="error"`` treats an already-stored id as a violation;
     ``"skip"`` drops such rows first and loads the rest. Up to ``reported``
-    violating rows are returned with their rule; all are counted. An empty
+    violating rows are in ``violations`` for messages; all of them, each with its
+    rule, are in the DataFrame ``all_violations``. An empty
     batch changes nothing.
     """
     if on_conflict not in ("error", "skip"):
@@ -119,7 +110,7 @@ def load(
     n_violations = sum(r["count"] for r in counted)
     sample = [tuple(r) for r in found.limit(reported).collect()] if n_violations else []
     if n_violations or extra:
-        return LoadResult(False, 0, skipped, n_violations, sample, extra)
+        return LoadResult(False, 0, skipped, n_violations, sample, extra, found)
     rows = stored_form(batch, zone)
     obs = Observation("load")
     table.append(rows.observe(obs, F.count(F.lit(1)).alias("n")))

@@ -37,7 +37,17 @@ REJECTED = "_rejected"
 FEED_ORDER = [ARRIVED, S.FEED_FILE, S.LINE_NO]
 
 
-class MissingColumnsError(ValueError):
+class BadFilesError(ValueError):
+    """Feed files cannot be read as they are; ``files`` (a DataFrame) lists all of them."""
+
+    def __init__(self, reason: str, files: DataFrame, shown: int = 20):
+        first = files.orderBy("file_name").limit(shown + 1).collect()
+        named = "; ".join(f"{name}: {detail}" for name, detail in first[:shown])
+        super().__init__(f"{reason}: {named}" + ("; and others" if len(first) > shown else ""))
+        self.files = files
+
+
+class MissingColumnsError(BadFilesError):
     """A feed file's header lacks required columns."""
 
 
@@ -53,12 +63,11 @@ def missing_required_columns(feed_files: DataFrame) -> DataFrame:
     return feed_files.select("file_name", missing.alias("missing")).where(F.size("missing") > 0)
 
 
-def require_columns(feed_files: DataFrame, max_reported: int = 20) -> None:
-    """Raise :class:`MissingColumnsError` naming the missing columns of the first bad files."""
-    bad = missing_required_columns(feed_files).orderBy("file_name").limit(max_reported).collect()
-    if bad:
-        detail = "; ".join(f"{r.file_name}: {list(r.missing)}" for r in bad)
-        raise MissingColumnsError(f"Feed files lack required columns: {detail}")
+def require_columns(feed_files: DataFrame) -> None:
+    """Raise :class:`MissingColumnsError` if a file lacks required columns."""
+    bad = missing_required_columns(feed_files)
+    if bad.limit(1).count():
+        raise MissingColumnsError("Feed files lack required columns", bad)
 
 
 def raw_problems(card_feed: DataFrame) -> Column:
@@ -188,12 +197,12 @@ class FeedTables:
 UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-class RaggedLinesError(ValueError):
+class RaggedLinesError(BadFilesError):
     """Feed lines hold more or fewer fields than their file's header."""
 
 
-def ragged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines whose field count differs from their file's header: ``file_name, fields, expected``.
+def _field_counts(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Fields of each line, and of each file's header (``expected``).
 
     Fields are counted on the raw text, outside quotes. The header of a file
     is its first line, found with a pre-aggregated ``min`` per file.
@@ -204,7 +213,12 @@ def ragged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.when(F.length("value") > 0, F.size(F.split("value", UNQUOTED_COMMA, -1))).alias("fields"),
     )
     header = text.groupBy("file_name").agg(F.min(F.struct("_pos", "fields")).alias("_h"))
-    expected = header.select("file_name", F.col("_h.fields").alias("expected"))
+    return text, header.select("file_name", F.col("_h.fields").alias("expected"))
+
+
+def ragged_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines whose field count differs from their file's header: ``file_name, fields, expected``."""
+    text, expected = _field_counts(spark, paths)
     return (
         text.where(F.col("fields").isNotNull())
         .join(expected, "file_name")
@@ -232,12 +246,11 @@ def read_feed_csv(
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if check_fields:
-        bad = ragged_lines(spark, paths).groupBy("file_name").count().orderBy("file_name").limit(20).collect()
-        if bad:
-            detail = "; ".join(f"{r.file_name}: {r['count']} lines" for r in bad)
-            raise RaggedLinesError(f"Feed lines with a field count other than their header's: {detail}")
-    # Widest header accepted; fields beyond a file's header are ignored.
-    width = 16
+        bad = ragged_lines(spark, paths).groupBy("file_name").agg(F.concat(F.count("fields"), F.lit(" lines")).alias("lines"))
+        if bad.limit(1).count():
+            raise RaggedLinesError("Feed lines with a field count other than their header's", bad)
+    # As many fields as the widest header; those beyond a file's own header are ignored.
+    width = _field_counts(spark, paths)[1].agg(F.max("expected")).first()[0] or 1
     cols = [f"c{i}" for i in range(width)]
     raw = (
         spark.read.schema(", ".join(f"{c} string" for c in cols))
@@ -256,7 +269,8 @@ def read_feed_csv(
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
         "arrived_at",
-        F.array_join(F.filter(fields, lambda x: x.isNotNull()), ",").alias("header"),
+        # A blank name keeps its place, so that the names after it keep theirs.
+        F.regexp_replace(F.array_join(fields, ",", ""), ",+$", "").alias("header"),
     )
     names = parsing.header_columns("header")
     data = lines.where(F.col("line_no") > 1).join(headers.select("file_name", "header"), "file_name")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from spendwatch import schema as S
 from spendwatch.functions.storage import utc_text
-from spendwatch.session import session_zone
 
 # Database inserts are sent in batches of at most this many rows.
 JDBC_BATCH_ROWS = 500
@@ -128,17 +127,16 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
 
 
-def json_records(stored: DataFrame, zone: str) -> DataFrame:
+def json_records(stored: DataFrame) -> DataFrame:
     """One JSON object per stored row: ``id_transaccion, record``.
 
     Keys are the seven column names and NULL fields stay as ``null``;
-    ``fecha_hora`` is ``yyyy-MM-dd HH:mm:ss`` in UTC (``zone`` is the
-    session's time zone); the amount is a JSON number.
+    ``fecha_hora`` is ``yyyy-MM-dd HH:mm:ss`` in UTC; the amount is a JSON number.
     """
     fields = [
         F.col(S.KEY),
         F.col(S.CUSTOMER),
-        utc_text(S.TIME, zone).alias(S.TIME),
+        utc_text(S.TIME).alias(S.TIME),
         F.col(S.AMOUNT),
         F.col(S.MERCHANT),
         F.col(S.STATUS),
@@ -148,12 +146,6 @@ def json_records(stored: DataFrame, zone: str) -> DataFrame:
     return stored.select(S.KEY, record.alias("record"))
 
 
-def write_json_records(stored: DataFrame, path: str) -> None:
-    """Write the JSON export as text files, one record per line."""
-    zone = session_zone(stored.sparkSession)
-    json_records(stored, zone).select("record").write.mode("overwrite").text(path)
-
-
 def write_customer_time_layout(stored: DataFrame, path: str, files: int | None = None) -> None:
     """Rewrite the table range-partitioned on (customer, time, id) and sorted within files.
 
@@ -179,7 +171,9 @@ def write_status_layout(stored: DataFrame, path: str) -> None:
     Written without a shuffle: each task writes its rows of each status, so
     the dominant status costs no single task more than its input split.
     """
-    conform(stored).write.mode("overwrite").partitionBy(S.STATUS).parquet(path)
+    # Replace the whole folder even where the session only overwrites partitions that are written.
+    writer = conform(stored).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(S.STATUS).parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ from spendwatch import schema as S
 from spendwatch.operators import anomalies
 from spendwatch.plans.reports import alert_changes
 from spendwatch.sources.store import conform
-from spendwatch.streaming.feed_stream import ensure_folder
+from spendwatch.streaming.feed_stream import MAX_FILE_AGE, ensure_folder
 
 CHANGE_SCHEMA = (
     f"{S.CUSTOMER} string, {S.KEY} string, {S.TIME} timestamp, monto_anterior decimal(12,2), "
@@ -63,7 +63,8 @@ def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> Non
     if logged.limit(1).count() == 0:
         before, after = anomalies.affected_alerts(store, new_rows)
         changes = alert_changes(before, after).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        changes.write.mode("append").parquet(paths.changes)
+        # One file, so that a stop leaves the batch's changes logged whole or not at all.
+        changes.repartition(1).write.mode("append").parquet(paths.changes)
     new_rows.write.mode("append").parquet(paths.store)
 
 
@@ -85,7 +86,7 @@ def run_alert_stream(
     """Start the alert stream; with ``available_now`` it processes what has arrived and stops."""
     ensure_folder(spark, paths.store, S.STORED_SCHEMA)
     ensure_folder(spark, paths.changes, CHANGE_SCHEMA)
-    reader = spark.readStream.schema(S.STORED_SCHEMA)
+    reader = spark.readStream.schema(S.STORED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (

@@ -66,9 +66,13 @@ class FeedStreamPaths:
     unusual: str | None = None
 
 
+# A file counts as new whatever its modification time: Spark would skip those of over a week.
+MAX_FILE_AGE = "36500d"
+
+
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed rows of landing files, oldest file first."""
-    reader = spark.readStream.schema(CARD_FEED_SCHEMA)
+    reader = spark.readStream.schema(CARD_FEED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)

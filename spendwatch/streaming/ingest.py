@@ -41,7 +41,7 @@ from spendwatch.streaming.feed_stream import ensure_folder, landing_stream
 
 DECISION_SCHEMA = "file_name string, accepted boolean, reason string, rows_read bigint, batch_id bigint"
 RANK = "_file_rank"
-# Files judged per micro-batch at most. The per-file decisions of a batch are
+# Files judged per micro-batch unless the caller says otherwise. The per-file decisions of a batch are
 # gathered on the driver, so a backlog of landed files is taken in bounded
 # batches rather than all at once.
 FILES_PER_TRIGGER = 1000
@@ -177,7 +177,8 @@ def _ingest(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPa
     else:
         decisions, rows, cand = judge_files(batch, feed_files, stored)
         report = spark.createDataFrame([(*d, batch_id) for d in decisions], DECISION_SCHEMA)
-        report.write.mode("append").parquet(paths.decisions)
+        # One file, so that a stop leaves the batch's decisions logged whole or not at all.
+        report.coalesce(1).write.mode("append").parquet(paths.decisions)
     try:
         table.append(load.stored_form(rows, zone))
         table.refresh()
@@ -193,9 +194,9 @@ def run_ingest(
     zone: str = "UTC",
     max_files_per_trigger: int | None = None,
 ):
-    """Process every landed file not yet committed, at most ``max_files_per_trigger`` per batch, then stop."""
+    """Process every landed file not yet committed, ``max_files_per_trigger`` (default: ``FILES_PER_TRIGGER``) per batch, then stop."""
     ensure_folder(spark, paths.decisions, DECISION_SCHEMA)
-    per_trigger = min(max_files_per_trigger or FILES_PER_TRIGGER, FILES_PER_TRIGGER)
+    per_trigger = max_files_per_trigger or FILES_PER_TRIGGER
     query = (
         landing_stream(spark, paths.landing, max_files_per_trigger=per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, table, paths, zone))

@@ -31,7 +31,7 @@ def test_records_keep_nulls_and_exact_values(spark):
             "id_transaccion", "id_cliente", "CAST(concat(fecha_hora, 'Z') AS TIMESTAMP) AS fecha_hora",
             "monto_usd", "tipo_comercio", "estado_transaccion", "es_monto_inusual",
         )
-        got = {r.id_transaccion: json.loads(r.record, parse_float=Decimal) for r in store.json_records(utc_rows, zone).collect()}
+        got = {r.id_transaccion: json.loads(r.record, parse_float=Decimal) for r in store.json_records(utc_rows).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert df.count() == 2
