@@ -25,7 +25,6 @@ def test_records_keep_nulls_and_exact_values(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
     try:
-        zone = spark.conf.get("spark.sql.session.timeZone")
         # Instants built in UTC, then rendered from a session in another zone.
         utc_rows = spark.createDataFrame(rows, SCHEMA.replace("timestamp", "string")).selectExpr(
             "id_transaccion", "id_cliente", "CAST(concat(fecha_hora, 'Z') AS TIMESTAMP) AS fecha_hora",
