@@ -115,3 +115,12 @@ def with_quality(docs: DataFrame, text_col: str = "text", rules: tuple = RULES)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = with_counts(docs.drop(*COUNTS, "base_failed", "kept"), text_col)
     return counted.withColumns({"base_failed": base_failed, "kept": ~base_failed & compiled(rules)}).drop("_lines", "_stop_words")
+
+
+def good_documents(docs: DataFrame, text_col: str = "text", rules: tuple = RULES) -> DataFrame:
+    """The documents that :func:`with_quality` keeps, with their own columns."""
+    # A row number in the condition keeps Spark from moving the filter below the
+    # steps that compute the counts, which would write them all out in it again and again.
+    judged = with_quality(docs.select("*", F.struct(*docs.columns).alias("_whole")), text_col, rules)
+    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where("kept AND _row >= 0").select("_whole.*")
