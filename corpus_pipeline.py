@@ -26,7 +26,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return quality_rules.with_quality(docs).where("kept").select(*docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
