@@ -26,7 +26,7 @@ from spendwatch.llm.tables import saved
 WINDOW = 4096
 # Lengths are rounded up to one of so many steps for the histogram.
 STEPS = 256
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 1_500_000
 GROUP_BYTES = 4_000_000
 
 
@@ -34,6 +34,7 @@ class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space and never join words across it.
 
     Each distinct word is encoded once and remembered, as little-endian bytes.
+    New words are encoded many at a time, with a NUL character between them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -41,18 +42,32 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.between = self.ids("\0")
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode and remember words without a NUL character."""
+        ids = self.ids(b" \0 ".join(words).decode())
+        ends = 4 * np.flatnonzero(ids == self.between)
+        data = ids.tobytes()
+        bounds = zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(data)])
+        self.known.update((word, data[start:end]) for word, (start, end) in zip(words, bounds, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, four bytes each."""
         words = [text.encode().split() for text in texts]
-        new = list(set().union(*words).difference(self.known))
-        if len(self.known) + len(new) > MEMO_ENTRIES:
-            self.known = {}
-            new = list(set().union(*words))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
+        distinct = set().union(*words)
+        if len(self.known) + len(distinct) > MEMO_ENTRIES:
+            # What is in use stays.
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
+        new = distinct.difference(self.known)
+        apart = {w for w in new if b"\0" in w}
+        self.known.update((w, self.ids(w.decode()).tobytes()) for w in apart)
+        new = list(new - apart)
+        for i in range(0, len(new), 1000):
+            self.learn(new[i : i + 1000])
         for w in words:
             yield b"".join(map(self.known.__getitem__, w))
 
