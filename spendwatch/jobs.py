@@ -18,9 +18,9 @@ from spendwatch.functions.storage import instant
 from spendwatch.operators import anomalies, quality
 from spendwatch.operators import cleaning
 from spendwatch.operators.dedup import keep_first
-from spendwatch.plans import clean, daily, load, reports
+from spendwatch.plans import clean, csv_folder, daily, dashboard, load, reports
 from spendwatch.session import run_folder, session_zone
-from spendwatch.sources import feed, store
+from spendwatch.sources import csv_lines, feed, store
 from spendwatch.sources.tables import read_feed, read_table
 
 # Default reporting period of the date-range alert report.
@@ -348,3 +348,40 @@ def filter_spend_jump(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting batch loaded without its flag column: the stored form gives every row a false flag."""
     return load.stored_form(_batch(spark, data_dir).drop(S.FLAG))
+
+
+# ---- CSV deliveries ------------------------------------------------------------
+
+
+def check_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which announced CSV files are new, missing, damaged, or came before under another name."""
+    return csv_lines.check_deliveries(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
+
+
+def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the CSV files; the reasons of rejected files are written to a folder of the run."""
+    lines, report = read_table(spark, data_dir, "csv_lines"), run_folder(spark, "csv-files")
+    csv_lines.file_problems(lines).write.parquet(report)
+    return csv_lines.typed_rows(lines, spark.read.parquet(report)).withColumnRenamed(S.FEED_FILE, "file_name")
+
+
+def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all CSV files into one Parquet folder, with the report of files beside it, and return the rows written."""
+    out = run_folder(spark, "clean-csv")
+    csv_folder.clean_csv_folder(
+        read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"), f"{out}/rows", f"{out}/files"
+    )
+    return spark.read.parquet(f"{out}/rows").withColumnRenamed(S.FEED_FILE, "file_name")
+
+
+# ---- dashboards ----------------------------------------------------------------
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored transactions as facts with customer, date and merchant dimensions; return the facts."""
+    return dashboard.build_star_schema(_history(spark, data_dir), run_folder(spark, "star"))
+
+
+def monthly_fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures by merchant type, with totals by month and over all."""
+    return dashboard.monthly_figures(_history(spark, data_dir))

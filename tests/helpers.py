@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("card_feed", "feed_files", "txn_history", "clean_batch")
+TABLES = ("card_feed", "feed_files", "txn_history", "clean_batch", "csv_files", "csv_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
