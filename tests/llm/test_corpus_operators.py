@@ -62,6 +62,19 @@ def test_packing_loses_no_token(docs, texts):
     assert packed.doc_id.nunique() == len(texts)
 
 
+def test_words_are_encoded_like_whole_texts(texts, monkeypatch):
+    monkeypatch.setattr(packing, "MEMO_ENTRIES", 50)
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    # Made up: NUL characters inside words and on their own, a special string, other white space.
+    odd = ["", "a\0b \0 \0\0 c", "ΣΑΣ é. <|endoftext|>. it's", " \x1c z", "\x85q"]
+    given = [*odd, *(t or "" for t in texts), *odd]
+    whole = Tokenizer.from_file(path).encode_batch(given, add_special_tokens=False)
+    # A few texts at a time, so that words are forgotten in between.
+    got = [ids for i in range(0, len(given), 3) for ids in encoder.encode(given[i : i + 3])]
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in whole]
+
+
 def test_fingerprints_are_equal_for_equal_texts_only(docs):
     prints = fingerprints.with_fingerprint(docs)
     found = {r.doc_id: r for r in prints.select("doc_id", "fingerprint", fingerprints.positions(F.col("fingerprint")).alias("at")).collect()}
