@@ -16,6 +16,10 @@ from spendwatch.llm import mixing, ngram_join, packing, quality_classifier, qual
 from spendwatch.llm.queries import END_TOKEN
 from spendwatch.session import run_folder
 
+# Near duplicates share at least this part of their runs of so many words.
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
+
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that text and site together call good."""
@@ -31,7 +35,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
-    copies = ngram_join.with_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    groups = ngram_join.with_components(docs, words=NEAR_WORDS, percent=NEAR_PERCENT)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
