@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,28 @@ def test_licenses(spark):
     assert found[1][0] == "MIT" and found[2] == (None, ["MIT"]) and found[3] == found[4] == (None, [])
 
 
+def test_license_texts_are_found_however_lines_are_broken(spark):
+    rows = []
+    for path in licenses.TEXTS.glob("*.txt"):
+        text = path.read_text()
+        # Made up: a year and a holder.
+        text = text.replace("<year>", "2020").replace("<copyright holders>", "Jane Doe").replace("[yyyy] [name of copyright owner]", "2020 Jane Doe")
+        paragraphs = [" ".join(p.split()) for p in text.strip().split("\n\n")]
+        untitled = paragraphs if path.stem.endswith("_notice") else paragraphs[1:]
+        rows += [(f"{path.stem} {width}", "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)) for width in (*range(50, 101), 10**6)]
+        rows += [(f"{path.stem} untitled", "\n".join(untitled)), (f"{path.stem} in one line", " ".join(paragraphs))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = {r.doc_id: r.text_license for r in licenses.with_licenses(docs).collect()}
+    assert {name: got for name, got in found.items() if got != re.split("[ _]", name)[0]} == {}
+
+
+def test_license_notices_at_line_ends(spark):
+    lines = ["Released under the MIT Licence", "Licence: MIT", "licence licence", "Copyright notice", "The MIT License (MIT)"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.doc_id: r.notices for r in licenses.with_licenses(docs).collect()}
+    assert found[0] == found[1] == ["MIT"] and found[2] == found[3] == []
+
+
 def test_classifier_keeps_good_held_out_documents(spark):
     random = np.random.default_rng(5)
     text = lambda good: " ".join("".join(random.choice(list("abcdef" if good else "#%$xyz"), 5)) for _ in range(60))
