@@ -112,7 +112,8 @@ def with_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``known`` holds ``license`` and ``digest`` of known texts (default:
     :func:`known_licenses`); it is a reference table of a few thousand rows at
     most and is broadcast. Documents without a licence, empty and missing texts
-    have a missing ``text_license`` and no notices. Rows with the same id count
+    have a missing ``text_license`` and no notices. CC-BY-4.0 and CC-BY-NC-4.0
+    are known by their notices only. Rows with the same id count
     as one document, as do those without one.
     """
     known = F.broadcast(known_licenses(docs.sparkSession) if known is None else known)

@@ -166,6 +166,11 @@ def test_license_texts_are_found_however_lines_are_broken(spark):
     assert {name: got for name, got in found.items() if got != re.split("[ _]", name)[0]} == {}
 
 
+def test_named_licenses_have_their_full_text():
+    full = {path.stem.partition("_")[0] for path in licenses.TEXTS.glob("*.txt") if not path.stem.endswith("_notice")}
+    assert set(licenses.NAMES) - full == {"CC-BY-4.0", "CC-BY-NC-4.0"}
+
+
 def test_license_notices_at_line_ends(spark):
     lines = ["Released under the MIT Licence", "Licence: MIT", "licence licence", "Copyright notice", "The MIT License (MIT)"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
