@@ -36,9 +36,9 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
 }
 NOTICES = ("Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}", "{}", "License: {}", "SPDX-License-Identifier: {}")
-# Spellings that mean the same, and the one to use.
+# Beginnings of words whose spellings mean the same, and the one to use.
 SPELLINGS = {
-    "licence": "license", "licences": "licenses", "licenced": "licensed", "organisation": "organization", "noncommercial": "non commercial",
+    "licence": "license", "organisation": "organization", "noncommercial": "non commercial",
     "sharealike": "share alike", "merchantibility": "merchantability", "whilst": "while", "per cent": "percent", "sub license": "sublicense",
     "https": "http",
 }
@@ -61,12 +61,11 @@ def canonical(text: Column) -> Column:
     """The text in canonical form, its lines kept apart by single line feeds."""
     text = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))), F.lit("\n"))
     text = F.replace(text, F.lit("©"), F.lit(" c "))
-    # Two spaces between words, so that each word has its own on both sides.
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "  ")
-    text = F.replace(text, F.lit("\n"), F.lit(" \n "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    # Each word has a space before it, the first of a line too.
+    text = F.replace(text, F.lit("\n"), F.lit("\n "))
     for spelling, usual in SPELLINGS.items():
-        text = F.replace(text, *(F.lit(f" {words.replace(' ', '  ')} ") for words in (spelling, usual)))
-    text = F.replace(text, F.lit("  "), F.lit(" "))
+        text = F.replace(text, F.lit(f" {spelling}"), F.lit(f" {usual}"))
     text = F.regexp_replace(text, r" *\n[ \n]*", "\n")
     text = F.regexp_replace(text, HEAD, "\n")
     return F.regexp_replace(text, rf"\n{STATEMENT}[^\n]*(?=\n)", "")
@@ -76,7 +75,7 @@ def digest(canonical_text: Column) -> Column:
     text = F.regexp_replace(canonical_text, r"\s+", " ")
     for spelling, usual in SPELLINGS.items():
         if " " in spelling:  # A line may have ended between its words.
-            text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
+            text = F.replace(text, F.lit(f" {spelling}"), F.lit(f" {usual}"))
     return F.sha2(F.trim(text), 256)
 
 
