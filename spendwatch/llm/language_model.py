@@ -82,6 +82,14 @@ class Classes:
         return np.where(self.words[at] == words, self.order[at], OWN_CLASSES + endings)
 
 
+def first_texts(texts: DataFrame) -> DataFrame:
+    """``FIRST_DOCUMENTS`` different texts, by hash, in one partition: copies of a text count once."""
+    column = texts.columns[0]
+    hashed = texts.select(column, F.xxhash64(column).alias("_hash"))
+    chosen = hashed.select("_hash").distinct().orderBy("_hash").limit(FIRST_DOCUMENTS)
+    return hashed.join(F.broadcast(chosen), "_hash", "left_semi").distinct().repartition(1).sortWithinPartitions("_hash", column).select(column)
+
+
 def train_network(texts: DataFrame, classes: Classes) -> dict[str, np.ndarray]:
     """Learn from all texts; only one sum for each weight reaches the driver."""
     weights = recurrent.new_weights(CLASSES)
@@ -104,8 +112,7 @@ def train_network(texts: DataFrame, classes: Classes) -> dict[str, np.ndarray]:
         rows = made.groupBy("at").agg((F.sum("sum") / F.sum("learnt")).alias("value")).toArrow().to_pandas().sort_values("at")
         return recurrent.shaped(rows["value"].to_numpy(), CLASSES) if len(rows) else weights
 
-    column = texts.columns[0]
-    weights = averaged(texts.orderBy(F.xxhash64(column), column).limit(FIRST_DOCUMENTS).coalesce(1), FIRST_RATE, FIRST_ROUNDS, FIRST_LANES)
+    weights = averaged(first_texts(texts), FIRST_RATE, FIRST_ROUNDS, FIRST_LANES)
     return averaged(texts, NEXT_RATE, 1, recurrent.LANES)
 
 

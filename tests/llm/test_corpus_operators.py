@@ -201,6 +201,14 @@ def test_language_model(docs, texts):
     assert len(found) == len(texts)
 
 
+def test_language_model_starts_from_different_texts(spark):
+    texts = spark.range(3000).select(F.concat(F.lit("text "), F.col("id") % 300).alias("text"))
+    found = [r.text for r in language_model.first_texts(texts).collect()]
+    assert len(found) == len(set(found)) == 300
+    # The plain order by hash has room for a third of them.
+    assert texts.orderBy(F.xxhash64("text")).limit(language_model.FIRST_DOCUMENTS).distinct().count() == 100
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     assert ngram_join.with_components(none).count() == 0
