@@ -51,8 +51,10 @@ def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> store.Stored
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed feed rows of every file without unparsable values, bound by header name."""
-    return feed.scan(*read_feed(spark, data_dir))
+    """Typed feed rows of every file without unparsable values; the other files are written to a folder of the run."""
+    card_feed, feed_files = read_feed(spark, data_dir)
+    feed.rejected_files(card_feed, feed_files).write.parquet(run_folder(spark, "rejected-files"))
+    return feed.scan(card_feed, feed_files)
 
 
 def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +273,14 @@ def late_row_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly load the batch into a copy of the stored table; return the table after the job."""
+    """Strictly load the batch into a copy of the stored table; return the table after the job.
+
+    The violating rows of a refused batch are written to a folder of the run.
+    """
     table = _seeded_table(spark, data_dir, "stored-strict")
-    load.load(_batch(spark, data_dir), table, on_conflict="error")
+    result = load.load(_batch(spark, data_dir), table, on_conflict="error")
+    if result.all_violations is not None:
+        result.all_violations.write.parquet(run_folder(spark, "load-violations"))
     return table.read()
 
 
