@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendwatch.llm import language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts
+from spendwatch.llm import (
+    embedding_join, language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts, whitening,
+)
 
 TOKEN_LIMIT = 512
 END_TOKEN = 2
@@ -66,3 +68,23 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability under a language model that a tenth of the documents is held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.with_scores(_table(spark, data_dir, "documents"), held_out)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, how many others of its label it nearly equals, and whether it stands for its group."""
+    return embedding_join.with_links(_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's strongest components at unit variance, one row per component, with the fit's figures."""
+    rows, model = whitening.with_whitened(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*map(F.lit, model.explained if model else []))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).cast("double").alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
