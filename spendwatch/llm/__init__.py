@@ -11,7 +11,10 @@ Every operator takes and returns DataFrames and works on whole texts:
 * ``quality_rules``: threshold rules compiled into one projection;
 * ``quality_classifier``: text evidence combined with site-level posteriors;
 * ``packing``: fixed-length training sequences with little padding;
-* ``mixing``: sources repeated or thinned towards target weights.
+* ``mixing``: sources repeated or thinned towards target weights;
+* ``embedding_join``: groups of embeddings that nearly equal each other;
+* ``whitening``: embeddings as uncorrelated components of unit variance;
+* ``collocations``: phrases whose words belong together, per language.
 
 ``queries`` holds ready-made jobs over a folder of Parquet tables.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendwatch.llm import (
-    embedding_join, language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts, whitening,
+    collocations, embedding_join, language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts, whitening,
 )
 
 TOKEN_LIMIT = 512
@@ -88,3 +88,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(explained, F.col("at")).cast("double").alias("explained"),
         F.lit(model.identity_error if model else 0.0).alias("identity_error"),
     )
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most, with the counts that say so."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
