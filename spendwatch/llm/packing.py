@@ -1,6 +1,7 @@
 """Pack token sequences of many lengths into training windows with little padding.
 
-Documents are cut into full windows and one shorter rest. Rests are counted by
+Documents are cut into full windows and one shorter rest. Very short ones are
+first joined to longer runs. Rests are counted by
 length in a histogram of fixed size, combinations of at most three different
 lengths that fill a window are listed, and non-negative least squares finds how
 often each should occur to use up the histogram. The rounded counts are taken
@@ -26,6 +27,8 @@ from spendwatch.llm.tables import saved
 WINDOW = 4096
 # Lengths are rounded up to one of so many steps for the histogram.
 STEPS = 256
+# Pieces of at most a 64th of a window are joined to runs of about an eighth, so that rounding costs little.
+SHORTEST, RUNS = 64, 8
 MEMO_ENTRIES = 1_500_000
 GROUP_BYTES = 4_000_000
 
@@ -209,15 +212,29 @@ def packed(pieces: DataFrame, window: int = WINDOW, order: tuple[str, ...] = ("d
     ``order`` should tell the pieces apart; pieces that are equal in it may
     change places. An empty table gives an empty result.
     """
-    pieces = saved(pieces.drop("sequence_id", "offset"))
-    spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset")
+    salts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = F.col("length") <= window // SHORTEST
+    # Within a hash of the pieces, short ones follow each other in runs, cut wherever an eighth of a window is full.
+    inside = Window.partitionBy("_salt").orderBy(*order)
+    before = F.coalesce(F.sum(F.when(short, F.col("length"))).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    grouped = saved(
+        pieces.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)).cast("int"))
+        .withColumns({"_before": before, "_own": F.row_number().over(inside)})
+        .withColumn("_run", F.when(short, F.floor(F.col("_before") / (window // RUNS))).otherwise(-F.col("_own")))
+    )
+    runs = grouped.groupBy("_salt", "_run").agg(F.sum("length").alias("length"), F.min("_before").alias("_first"))
+    placed = _placed(saved(runs), window)
+    return grouped.join(placed, ["_salt", "_run"]).withColumn("offset", F.col("_offset") + F.when(short, F.col("_before") - F.col("_first")).otherwise(0)).select(
+        *pieces.columns, "sequence_id", "offset"
+    )
+
+
+def _placed(runs: DataFrame, window: int) -> DataFrame:
+    """Add ``sequence_id`` and ``_offset`` to runs, told apart by ``_salt`` and ``_run``, of ``length`` 1 to ``window``."""
     step = -(-window // STEPS)
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Ranks run within a length and a hash of the piece, so that a frequent length is no single group.
-    ranked = pieces.withColumns({
-        "_bin": F.ceil(F.col("length") / step).cast("int"),
-        "_salt": F.pmod(F.xxhash64(*order), F.lit(salts)).cast("int"),
-    })
+    # Ranks run within a length and a salt, so that a frequent length is no single group.
+    ranked = runs.withColumn("_bin", F.ceil(F.col("length") / step).cast("int"))
     counts = saved(ranked.groupBy("_bin", "_salt").agg(F.count(F.lit(1)).alias("_n")))
     histogram = np.zeros(-(-window // step), np.int64)
     for length, n in counts.groupBy("_bin").agg(F.sum("_n")).collect():
@@ -229,14 +246,14 @@ def packed(pieces: DataFrame, window: int = WINDOW, order: tuple[str, ...] = ("d
             slots.setdefault(length, []).append((int(taken[length - 1]), sequences, place))
             taken[length - 1] += repeats
         sequences += repeats
-    places = spark.createDataFrame(
+    places = runs.sparkSession.createDataFrame(
         list(slots.items()), "_of int, _slots array<struct<first: bigint, sequence: bigint, place: int>>"
     )
     # At most STEPS rows per salt: how many pieces of the length come before the salt's own.
     before = Window.partitionBy("_of_bin").orderBy("_of_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(F.col("_bin").alias("_of_bin"), F.col("_salt").alias("_of_salt"), "_n")
     offsets = offsets.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    rank = F.row_number().over(Window.partitionBy("_bin", "_salt").orderBy(*order)) - 1
+    rank = F.row_number().over(Window.partitionBy("_bin", "_salt").orderBy("_run")) - 1
     slot = F.element_at(F.filter("_slots", lambda s: s["first"] <= F.col("_rank")), -1)
     placed = (
         ranked.withColumn("_rank", rank)
@@ -247,6 +264,4 @@ def packed(pieces: DataFrame, window: int = WINDOW, order: tuple[str, ...] = ("d
         .withColumn("sequence_id", F.col("_slot.sequence") + F.col("_rank") - F.col("_slot.first"))
     )
     earlier = Window.partitionBy("sequence_id").orderBy("_slot.place").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).select(
-        *pieces.columns, "sequence_id", "offset"
-    )
+    return placed.select("_salt", "_run", "_first", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("_offset"))

@@ -63,6 +63,15 @@ def test_packing_loses_no_token(docs, texts):
     assert packed.doc_id.nunique() == len(texts)
 
 
+def test_short_texts_fill_their_sequences(spark):
+    pieces = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), (F.col("id") % 3 + 1).alias("length"))
+    packed = packing.packed(pieces)
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.max(F.col("offset") + F.col("length")).alias("end")).toPandas()
+    assert packed.select("sequence_id", "offset").distinct().count() == 20_000
+    assert (sequences.filled == sequences.end).all() and sequences.filled.max() <= packing.WINDOW
+    assert sequences.filled.sum() == sum(i % 3 + 1 for i in range(20_000)) and len(sequences) == 10
+
+
 def test_words_are_encoded_like_whole_texts(texts, monkeypatch):
     monkeypatch.setattr(packing, "MEMO_ENTRIES", 50)
     path = f"{TOKENIZERS}/word_bpe_49k.json"
