@@ -25,16 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from spendwatch.llm.components import components
-from spendwatch.llm.tables import most_frequent, saved
+from spendwatch.llm.tables import saved
 from spendwatch.llm.words import shingles
 
 WORDS = 4
 PERCENT = 85
-# Only n-grams of at least so many documents are listed as frequent, and at most
-# so many of them. They only put n-grams in order: any list gives the same links.
-FREQUENT = 3
-MOST_FREQUENT = 500_000
-KEY_BITS = 40
+# N-grams are counted by so many first bits of their hash. Counts only put n-grams
+# in order: any counts give the same links.
+TABLE_BITS = 24
+SLICE = 1 << 16
 # Ids up to this number are broadcast to pick out documents.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -60,68 +59,49 @@ def _overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Numbers below 2**KEY_BITS in as few bytes as they need."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8].tobytes()
+def commonness(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
+    """How many documents have n-grams whose hash starts with given bits, on a logarithmic scale.
 
-
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) * 8 // KEY_BITS, 8), np.uint8)
-    wide[:, : KEY_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BITS // 8)
-    return wide.view("<u8").ravel()
-
-
-def frequent_shingles(docs: DataFrame, text_col: str, words: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """How many documents have the most frequent n-grams: bits of a hash to drop, sorted hashes without them, counts.
-
-    Every n-gram of every document is counted, dealt out by the first bits of
-    its hash. They travel in packs, a few bytes each.
+    Every n-gram of every document is counted, in a table of fixed size for
+    each task. Only these tables are shuffled and added up.
     """
-    deal_bits = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
-    dropped = 64 - KEY_BITS - deal_bits
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                sets = [shingles(t.as_py(), words) for t in batch.column(0).slice(start, 2000)]
-                values = np.sort(np.concatenate(sets)) >> np.uint64(dropped)
-                bounds = np.searchsorted(values, np.arange(1 << deal_bits, dtype=np.uint64) << np.uint64(KEY_BITS))
-                packs = [_packed(part) for part in np.split(values, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(packs)), pa.int32()), pa.array(packs)], names=["part", "keys"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[bytes]] = {}
+            for text in batch.column(0):
+                np.add.at(table, shingles(text.as_py(), words) >> np.uint64(64 - TABLE_BITS), 1)
+        slices = table.reshape(-1, SLICE)
+        for at in np.flatnonzero(slices.any(axis=1)).tolist():
+            # All lowest bytes first: the others are mostly zero and compress well.
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([slices[at].view(np.uint8).reshape(-1, 4).T.tobytes()])], names=["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, keys in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                parts.setdefault(part, []).append(keys)
-        for part in list(parts):
-            values, n = np.unique(_unpacked(b"".join(parts.pop(part))), return_counts=True)
-            often = n >= FREQUENT
-            keys = (np.uint64(part) << np.uint64(KEY_BITS)) | values[often]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n[often])], names=["key", "n"])
+            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                values = np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+                sums[at] = sums.get(at, 0) + values.astype(np.int64)
+        for at, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([(4 * np.log2(total + 1)).astype(np.uint8).tobytes()])], names=["slice", "scale"])
 
-    dealt = docs.select(text_col).mapInArrow(deal, "part int, keys binary").repartition("part")
-    counts = saved(dealt.mapInArrow(count, "key long, n long"))
-    top = most_frequent(counts, MOST_FREQUENT).toArrow().to_pandas().sort_values("key")
-    return dropped, top["key"].to_numpy(np.uint64), top["n"].to_numpy(np.int64)
+    added = docs.select(text_col).mapInArrow(tally, "slice int, counts binary").repartition("slice").mapInArrow(add, "slice int, scale binary")
+    table = np.zeros((1 << TABLE_BITS) // SLICE * SLICE, np.uint8).reshape(-1, SLICE)
+    for row in added.toLocalIterator():
+        table[row["slice"]] = np.frombuffer(row["scale"], np.uint8)
+    return table.ravel()
 
 
 def prefixes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """``id``, ``size``, ``content`` (digest of the set) and ``prefix`` of every document."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text_col, words))
+    common = docs.sparkSession.sparkContext.broadcast(commonness(docs, text_col, words))
 
     def row(text: str | None) -> tuple:
         own = shingles(text, words)
         if not len(own):
             return 0, b"", []
         length = len(own) - _overlap(len(own), percent) + 1
-        dropped, common, counts = frequent.value
-        counts_of_own = np.zeros(len(own), np.int64)
-        if len(common):
-            keys = own >> np.uint64(dropped)
-            at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-            counts_of_own = np.where(common[at] == keys, counts[at], 0)
-        order = np.argsort(counts_of_own, kind="stable")
+        order = np.argsort(common.value[own >> np.uint64(64 - TABLE_BITS)], kind="stable")
         return len(own), hashlib.md5(own.tobytes()).digest(), own[order[:length]].view(np.int64)
 
     fields = [StructField("size", LongType()), StructField("content", BinaryType()), StructField("prefix", ArrayType(LongType()))]
