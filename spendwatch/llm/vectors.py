@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_WIDTH = 64
+
 
 def all_finite(vector: Column) -> Column:
     """True for a vector whose entries are all numbers; otherwise false or missing."""
@@ -31,9 +33,9 @@ def block_sums(vectors: DataFrame, of_block: Callable[[np.ndarray], np.ndarray],
     """The sum, over all rows, of an array that ``of_block`` makes of each block of them, flattened.
 
     ``vectors`` has one column, whose vectors have equal lengths. ``kind`` is
-    ``double``, or ``long`` for exact sums of whole numbers. Each task sends one
-    row per entry of the array; only the sums reach the driver. An empty table
-    gives an empty list.
+    ``double``, or ``long`` for exact sums of whole numbers. Each task sends its
+    array once, ``ROW_WIDTH`` entries to a row; only the sums reach the driver.
+    An empty table gives an empty list.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +45,13 @@ def block_sums(vectors: DataFrame, of_block: Callable[[np.ndarray], np.ndarray],
                 part = np.ravel(of_block(block(batch.column(0))))
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["at", "value"])
+            rows = [total[at : at + ROW_WIDTH] for at in range(0, len(total), ROW_WIDTH)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows)], names=["at", "entries"])
+
+    def entry(place: int) -> Column:
+        return F.sum(F.get("entries", F.lit(place)).cast("decimal(38,0)" if kind == "long" else kind))
 
-    value = F.col("value").cast("decimal(38,0)") if kind == "long" else F.col("value")
-    rows = vectors.mapInArrow(sums, f"at int, value {kind}").groupBy("at").agg(F.sum(value).alias("value")).collect()
-    return [int(r["value"]) if kind == "long" else r["value"] for r in sorted(rows)]
+    made = vectors.mapInArrow(sums, f"at int, entries array<{kind}>")
+    rows = made.groupBy("at").agg(F.array(*map(entry, range(ROW_WIDTH))).alias("entries")).collect()
+    entries = [value for row in sorted(rows, key=lambda r: r["at"]) for value in row["entries"] if value is not None]
+    return list(map(int, entries)) if kind == "long" else entries
