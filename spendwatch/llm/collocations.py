@@ -37,9 +37,9 @@ LISTED = (1 << WORD_BITS) - 2
 LISTED_BYTES = 64
 MASK = (1 << WORD_BITS) - 1
 # Words whose windows are sorted at a time; distinct strings counted before they are passed on.
-GROUP_WORDS = 2_000_000
-GROUP_STRINGS = 500_000
-PART_WORDS = 4_000_000
+GROUP_WORDS = 500_000
+GROUP_STRINGS = 200_000
+PART_WORDS = 1_000_000
 # Words of the texts that range bounds are taken from. They only spread the work.
 SAMPLE_WORDS = 1_000_000
 
