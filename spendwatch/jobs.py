@@ -18,7 +18,7 @@ from spendwatch.functions.storage import instant
 from spendwatch.operators import anomalies, quality
 from spendwatch.operators import cleaning
 from spendwatch.operators.dedup import keep_first
-from spendwatch.plans import clean, csv_folder, daily, dashboard, load, reports
+from spendwatch.plans import alert_history, clean, csv_folder, daily, dashboard, load, reports
 from spendwatch.session import run_folder, session_zone
 from spendwatch.sources import csv_lines, feed, store
 from spendwatch.sources.tables import read_feed, read_table
@@ -320,6 +320,13 @@ def alerts_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spend alert published while the feed's files were loaded in turn, with when it came and went."""
+    card_feed, feed_files = read_feed(spark, data_dir)
+    stored = alert_history.stored_with_files(card_feed, feed_files, _history(spark, data_dir), run_folder(spark, "stored-by-file"))
+    return alert_history.with_times(alert_history.alert_history(stored), feed_files)
+
+
 # ---- single steps of the spend-jump report and of the load -------------------
 
 

@@ -38,8 +38,8 @@ def previous_approved_amount(stored: DataFrame) -> DataFrame:
     return rows.select(S.CUSTOMER, S.KEY, S.TIME, S.AMOUNT, "monto_anterior")
 
 
-def alerts_from_previous(rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
-    """Alert rows from approved rows carrying ``monto_anterior`` (unsorted)."""
+def alerts_from_previous(rows: DataFrame, factor: int = S.JUMP_FACTOR, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Alert rows from approved rows carrying ``monto_anterior`` (unsorted), with the ``extra`` columns."""
     return rows.where(rules.jump_at_least(S.AMOUNT, "monto_anterior", factor)).select(
         S.CUSTOMER,
         S.KEY,
@@ -49,6 +49,7 @@ def alerts_from_previous(rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFr
         rules.rounded_ratio(S.AMOUNT, "monto_anterior").alias("ratio_vs_anterior"),
         F.col(S.FLAG),
         rules.alert_level(S.FLAG).alias("nivel_alerta"),
+        *extra,
     )
 
 

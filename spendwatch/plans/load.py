@@ -28,8 +28,8 @@ def with_flag(batch: DataFrame) -> DataFrame:
     return batch.withColumn(S.FLAG, F.lit(False))
 
 
-def stored_form(batch: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Cleaned rows in the stored table's types.
+def stored_form(batch: DataFrame, zone: str = "UTC", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned rows in the stored table's types, with the ``extra`` columns as they are.
 
     ``fecha_hora``: the wall-clock time read in ``zone`` (UTC by default) as
     an instant. ``monto_usd``: rounded to cents, halves away from zero, as
@@ -45,6 +45,7 @@ def stored_form(batch: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col(S.MERCHANT),
         F.col(S.STATUS),
         storage.flag(S.FLAG).alias(S.FLAG),
+        *extra,
     )
 
 

@@ -75,9 +75,9 @@ def _candidates(batch: DataFrame, feed_files: DataFrame, files: list[str], store
 
 
 def rows_to_append(candidates: DataFrame, accepted_ranks: list[int]) -> DataFrame:
-    """Rows of the accepted files, each id once: the copy of the earliest accepted file."""
+    """Rows of the accepted files, each id once: the copy of the earliest accepted file, with that file's rank."""
     kept = candidates.where(F.col(RANK).isin(accepted_ranks))
-    return keep_first(kept, S.KEY, [RANK]).select(*S.STORED_COLUMNS)
+    return keep_first(kept, S.KEY, [RANK]).select(*S.STORED_COLUMNS, RANK)
 
 
 def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> tuple[list, DataFrame, DataFrame]:
@@ -85,7 +85,7 @@ def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> t
 
     Returns ``(decisions, rows, candidates)``: decisions as tuples
     ``(file_name, accepted, reason, rows_read)`` in arrival order, the rows to
-    append (stored columns, not yet in stored form), and the persisted
+    append (stored columns, not yet in stored form, and the file's rank), and the persisted
     candidate rows they derive from, which the caller releases after use.
     """
     spark = batch.sparkSession
