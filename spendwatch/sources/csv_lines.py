@@ -58,31 +58,43 @@ def file_digests(csv_lines: DataFrame) -> DataFrame:
     return ordered.select("file_name", "line").mapInArrow(digest, "file_name string, bytes_landed long, md5 string, sha256 string")
 
 
-def check_deliveries(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
-    """Whether each announced file is ``new``, ``missing``, ``damaged`` or a ``repeat`` of an earlier one.
+def deliveries(csv_files: DataFrame, csv_lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """:func:`check_deliveries`, with the digest of every whole file as ``content``.
 
-    Output: ``file_name, sender, arrived_at, status, repeat_of, bytes_landed``.
-    Only complete files can be repeated: what comes after a damaged try is new.
+    ``earlier`` may hold such rows of files that came before these.
     """
     landed = file_digests(csv_lines).withColumnRenamed("md5", "_md5")
     whole = (F.col("bytes_landed") == F.col("n_bytes")) & (F.col("_md5") == F.lower("md5"))
     # Without a content of its own a file is compared with none.
-    files = csv_files.join(landed, "file_name", "left").withColumn("_content", F.when(whole, F.col("sha256")))
+    files = csv_files.join(landed, "file_name", "left").withColumn("content", F.when(whole, F.col("sha256")))
+    known = files.select("content", "arrived_at", "file_name")
+    if earlier is not None:
+        known = known.unionByName(earlier.select(*known.columns))
     first = (
-        files.where("_content IS NOT NULL").groupBy("_content")
-        .agg(F.min(F.struct("arrived_at", "file_name")).alias("_first")).select("_content", F.col("_first.file_name").alias("_first"))
+        known.where("content IS NOT NULL").groupBy("content")
+        .agg(F.min(F.struct("arrived_at", "file_name")).alias("_first")).select("content", F.col("_first.file_name").alias("_first"))
     )
     repeated = F.col("_first") != F.col("file_name")
-    return files.join(first, "_content", "left").select(
+    return files.join(first, "content", "left").select(
         "file_name",
         "sender",
         "arrived_at",
-        F.when(F.col("bytes_landed").isNull(), "missing").when(F.col("_content").isNull(), "damaged").when(repeated, "repeat").otherwise("new").alias("status"),
+        F.when(F.col("bytes_landed").isNull(), "missing").when(F.col("content").isNull(), "damaged").when(repeated, "repeat").otherwise("new").alias("status"),
         F.when(repeated, F.col("_first")).alias("repeat_of"),
         F.coalesce("bytes_landed", F.lit(0)).alias("bytes_landed"),
+        "content",
     )
 
 
+def check_deliveries(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Whether each announced file is ``new``, ``missing``, ``damaged`` or a ``repeat`` of an earlier one.
+
+    Output: ``file_name, sender, arrived_at, status, repeat_of, bytes_landed``.
+    Only complete files can be repeated: what comes after a damaged try is new.
+    """
+    return deliveries(csv_files, csv_lines).drop("content")
+
+
 def fields(line: Column) -> Column:
     """The fields of a CSV line, without their quotes."""
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(0))
@@ -144,6 +156,11 @@ def file_problems(csv_lines: DataFrame) -> DataFrame:
     return _file_problems(*_bound(csv_lines))
 
 
+def header_widths(csv_lines: DataFrame) -> DataFrame:
+    """``feed_file`` and ``width``, the number of columns, named or blank, in each file's header."""
+    return _headers(_records(csv_lines)).select(S.FEED_FILE, F.size("_names").alias("width"))
+
+
 def typed_rows(csv_lines: DataFrame, problems: DataFrame | None = None) -> DataFrame:
     """Typed rows (``schema.SCAN_COLUMNS``) of every file that isn't rejected.
 

@@ -70,7 +70,11 @@ def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> Non
 
 def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
     """The alert list as of the last logged change, in report order."""
-    log = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
+    return alerts_after(spark.read.schema(CHANGE_SCHEMA).parquet(changes))
+
+
+def alerts_after(log: DataFrame) -> DataFrame:
+    """The alert list that a log of changes (``CHANGE_SCHEMA``) leads to, in report order."""
     w = Window.partitionBy(S.KEY).orderBy(F.desc("batch_id"), F.desc(F.col("change") == "added"))
     latest = log.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & (F.col("change") == "added"))
     return anomalies.sort_alerts(latest.select(*S.ALERT_COLUMNS))

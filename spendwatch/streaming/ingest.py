@@ -41,6 +41,7 @@ from spendwatch.streaming.feed_stream import ensure_folder, landing_stream
 
 DECISION_SCHEMA = "file_name string, accepted boolean, reason string, rows_read bigint, batch_id bigint"
 RANK = "_file_rank"
+BROKEN = "rule violations"
 # Files judged per micro-batch unless the caller says otherwise. The per-file decisions of a batch are
 # gathered on the driver, so a backlog of landed files is taken in bounded
 # batches rather than all at once.
@@ -65,40 +66,33 @@ def _file_order(batch: DataFrame, feed_files: DataFrame) -> tuple[list, DataFram
     return info, ranks
 
 
-def _candidates(batch: DataFrame, feed_files: DataFrame, files: list[str], stored: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Cleaned rows of ``files`` (each file cleaned alone) whose id is not yet stored, with the file's rank."""
-    rows = feed.accepted_rows(batch, feed_files.where(F.col("file_name").isin(files)), check_headers=False)
+def candidates(rows: DataFrame, stored: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Typed ``rows`` of files, each file cleaned alone, whose id is not yet stored, with the file's rank."""
     firsts = keep_first(rows, [S.FEED_FILE, S.KEY], [S.LINE_NO])
     cleaned = flag_unusual_amount(fill_rejected_amount(firsts))
     fresh = quality.new_rows(cleaned.select(*S.STORED_COLUMNS, S.FEED_FILE), stored)
     return fresh.join(F.broadcast(ranks), S.FEED_FILE)
 
 
+def _candidates(batch: DataFrame, feed_files: DataFrame, files: list[str], stored: DataFrame, ranks: DataFrame) -> DataFrame:
+    rows = feed.accepted_rows(batch, feed_files.where(F.col("file_name").isin(files)), check_headers=False)
+    return candidates(rows, stored, ranks)
+
+
 def rows_to_append(candidates: DataFrame, accepted_ranks: list[int]) -> DataFrame:
     """Rows of the accepted files, each id once: the copy of the earliest accepted file, with that file's rank."""
     kept = candidates.where(F.col(RANK).isin(accepted_ranks))
     return keep_first(kept, S.KEY, [RANK]).select(*S.STORED_COLUMNS, RANK)
 
 
-def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> tuple[list, DataFrame, DataFrame]:
-    """Decide every file of ``batch`` as a file-by-file load in arrival order would.
+def settle(cand: DataFrame, rank: dict[str, int], decided: dict[str, bool]) -> dict[str, bool]:
+    """Whether each file of ``rank`` that isn't ``decided`` yet is accepted, given its persisted :func:`candidates`.
 
-    Returns ``(decisions, rows, candidates)``: decisions as tuples
-    ``(file_name, accepted, reason, rows_read)`` in arrival order, the rows to
-    append (stored columns, not yet in stored form, and the file's rank), and the persisted
-    candidate rows they derive from, which the caller releases after use.
+    A file is refused if a row breaks a rule of the stored table, unless an
+    earlier accepted file holds the row's id.
     """
-    spark = batch.sparkSession
-    info, ranks = _file_order(batch, feed_files)
-    rank = {r[S.FEED_FILE]: i for i, r in enumerate(info)}
-    state, reason = {}, {}
-    for r in info:
-        if r[feed.REJECTED]:
-            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "unparsable value"
-        elif r[feed.HAS_CHANNEL]:
-            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "column the table lacks: canal"
+    spark, state = cand.sparkSession, dict(decided)
     pending = [n for n in rank if n not in state]
-    cand = _candidates(batch, feed_files, pending, stored, ranks).persist()
     broken = (
         cand.where(F.size(quality.row_rules(cand)) > 0)
         .select(F.col(S.KEY).alias("_id"), F.col(RANK).alias("_f"))
@@ -134,15 +128,37 @@ def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> t
             before = len(pending)
             for name in pending:
                 blocked, waiting = per_file.get(rank[name], (False, False))
-                if blocked:
-                    state[name], reason[name] = False, "rule violations"
-                elif not waiting:
-                    state[name], reason[name] = True, ""
+                if blocked or not waiting:
+                    state[name] = not blocked
             pending = [n for n in pending if n not in state]
             if len(pending) == before:
                 raise RuntimeError("file decisions made no progress")
     finally:
         deps.unpersist()
+    return {name: ok for name, ok in state.items() if name not in decided}
+
+
+def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> tuple[list, DataFrame, DataFrame]:
+    """Decide every file of ``batch`` as a file-by-file load in arrival order would.
+
+    Returns ``(decisions, rows, candidates)``: decisions as tuples
+    ``(file_name, accepted, reason, rows_read)`` in arrival order, the rows to
+    append (stored columns, not yet in stored form, and the file's rank), and the persisted
+    candidate rows they derive from, which the caller releases after use.
+    """
+    spark = batch.sparkSession
+    info, ranks = _file_order(batch, feed_files)
+    rank = {r[S.FEED_FILE]: i for i, r in enumerate(info)}
+    state, reason = {}, {}
+    for r in info:
+        if r[feed.REJECTED]:
+            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "unparsable value"
+        elif r[feed.HAS_CHANNEL]:
+            state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "column the table lacks: canal"
+    pending = [n for n in rank if n not in state]
+    cand = _candidates(batch, feed_files, pending, stored, ranks).persist()
+    for name, ok in settle(cand, rank, state).items():
+        state[name], reason[name] = ok, "" if ok else BROKEN
     decisions = [(r[S.FEED_FILE], state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]], r["rows_read"]) for r in info]
     accepted = [rank[n] for n, ok in state.items() if ok]
     return decisions, rows_to_append(cand, accepted), cand
