@@ -19,6 +19,7 @@ from spendwatch.session import run_folder
 # Near duplicates share at least this part of their runs of so many words.
 NEAR_WORDS = 5
 NEAR_PERCENT = 80
+ROW = "_row"
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,10 +35,16 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
-    groups = ngram_join.with_components(docs, words=NEAR_WORDS, percent=NEAR_PERCENT)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Documents are told apart by their place in the written input, so repeated
+    rows count as copies and a missing id changes nothing. Documents without
+    words equal no other and stay.
+    """
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    groups = ngram_join.with_components(numbered, id_col=ROW, words=NEAR_WORDS, percent=NEAR_PERCENT)
+    copies = groups.where(F.col(ROW) != F.col("component_id")).select(ROW)
+    return numbered.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences; each piece has its token ids and its place."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed(packing.token_pieces(docs, tokenizer, END_TOKEN, with_ids=False))
+    return packing.packed(packing.token_pieces(docs, tokenizer, END_TOKEN))
 
 
 STAGES = [
