@@ -7,9 +7,10 @@ are compared. N-grams come in the order of how many documents have
 them, so passages that many documents share lead to no comparisons.
 
 Documents with the same prefix and size form a group, and groups are joined
-first. Members are compared in two rounds: each with the leading member of its
-groups, which settles most large groups in as many comparisons as they have
-members; then every pair that shares a prefix n-gram and is not yet connected.
+first. Members are compared with the leading member of their groups, which
+settles most large groups in as many comparisons as they have members. Where
+many stay apart, they are compared with a few of them in some turns; then
+every pair that shares a prefix n-gram and is not yet connected is compared.
 No link between different components is lost, and copies are never paired up.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -36,6 +37,10 @@ TABLE_BITS = 24
 SLICE = 1 << 16
 # Ids up to this number are broadcast to pick out documents.
 MAX_BROADCAST_IDS = 2_000_000
+# Up to so many pairs for each document and n-gram left, all are compared at once;
+# before that, documents are compared with 1, 4, 16 ... of them, at most so many turns.
+FEW, TURNS = 4, 4
+OTHER = ["node", "size", "at", "component"]
 
 
 def _per_text(docs: DataFrame, id_col: str, text_col: str, fields: list[StructField], row: Callable) -> DataFrame:
@@ -142,6 +147,15 @@ class _Comparer:
         return saved(both.where(100 * common >= self.percent * (F.size("_a") + F.size("_b") - common)).select("a", "b"))
 
 
+def _unsettled(spread: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Rows of the n-grams whose documents are in several components, with their own and the first group's."""
+    known = so_far.select("node", F.col("component").alias("_found"))
+    rows = spread.select("shingle", "at", "first", "node", "size").join(known, "node", "left").withColumn("component", F.coalesce("_found", "node")).drop("_found")
+    firsts = known.select(F.col("node").alias("first"), F.col("_found").alias("_of_first"))
+    rows = rows.join(firsts, "first", "left").withColumn("first_component", F.coalesce("_of_first", "first")).drop("_of_first")
+    return rows.join(rows.where("component <> first_component").select("shingle").distinct(), "shingle", "left_semi")
+
+
 def with_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -177,21 +191,27 @@ def with_components(
     links = compare.links(near_leader.union(near_first))
     so_far = components(links)
 
-    labelled = members.join(so_far, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = saved(labelled)
-    spread = entries.select("shingle", "at", "group", "first").join(labelled, "group")
     # Groups are lists of their own too: their members share the whole prefix.
-    inside = labelled.select("group", F.col("group").alias("shingle"), F.lit(0).alias("at"), F.col("group").alias("first"), "node", "size", "component")
-    spread = spread.unionByName(inside)
-    firsts = labelled.where("node = group").select(F.col("node").alias("first"), F.col("component").alias("first_component"))
-    spread = saved(spread.join(firsts, "first").drop("first", "group"))
-    # Of any pair in different components, one is not in the first group's.
-    others = spread.where("component <> first_component").select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "size", "at", "component")))
-    rest = spread.join(others, "shingle").where(
-        (F.col("component") != F.col("_component")) & _can_link(*map(F.col, ("size", "at", "_size", "_at")), percent)
-    )
-    pairs = rest.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b"))
-    links = links.union(compare.links(pairs))
+    inside = members.select("group", F.col("group").alias("shingle"), F.lit(0).alias("at"), F.col("group").alias("first"), "node", "size")
+    spread = entries.select("shingle", "at", "group", "first").join(members, "group").select(*inside.columns).unionByName(inside).drop("group")
+    for turn in range(TURNS + 1):
+        spread = saved(_unsettled(spread, so_far))
+        # Of any pair in different components, one is not in the first group's.
+        others = spread.where("component <> first_component")
+        sizes = others.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+        ahead = spread.join(sizes, "shingle").agg(F.sum("n"), F.count(F.lit(1))).first()
+        last = turn == TURNS or (ahead[0] or 0) <= FEW * ahead[1]
+        if not last:
+            # While many pairs are left, compare each document with a few of the unconnected ones only.
+            any_order = Window.partitionBy("shingle").orderBy(F.xxhash64("node", F.lit(turn)))
+            others = others.withColumn("_rank", F.row_number().over(any_order)).where(F.col("_rank") <= 4**turn)
+        rest = spread.join(others.select("shingle", *OTHER).toDF("shingle", *(f"_{c}" for c in OTHER)), "shingle").where(
+            (F.col("component") != F.col("_component")) & _can_link(*map(F.col, ("size", "at", "_size", "_at")), percent)
+        )
+        links = links.union(compare.links(rest.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b"))))
+        if last:
+            break
+        so_far = components(links)
 
     whole = components(links)
     component = sets.select("content", "node").join(whole, "node", "left").select("content", F.coalesce("component", "node").alias("component"))

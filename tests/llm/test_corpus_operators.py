@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import os
 import re
 import textwrap
@@ -227,3 +228,23 @@ def test_empty_tables(docs, spark):
     assert packing.packed(packing.token_pieces(none, f"{TOKENIZERS}/word_bpe_49k.json", 2)).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality_classifier.with_quality(none, labels, F.col("source"), F.col("source")).count() == 0
+
+
+def test_near_duplicates_among_texts_that_barely_link(spark):
+    # One passage with random words changed: some pairs reach the threshold and some just miss it.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        text = list(base)
+        for at in rng.sample(range(100), 4):
+            text[at] = f"x{rng.randint(0, 3)}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(117)} for t in texts]
+    linked = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b)] for a in sets]
+    least = list(range(len(texts)))
+    for _ in texts:
+        least = [min(least[j] for j in others) for others in linked]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.with_components(docs, percent=75).collect()}
+    assert got == dict(enumerate(least)) and 1 < len(set(least)) < len(texts)
