@@ -47,6 +47,12 @@ def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> store.Stored
     return store.parquet_table(spark, run_folder(spark, name), seed=_history(spark, data_dir))
 
 
+def _write_figures(spark: SparkSession, name: str, steps: dict[str, dict]) -> None:
+    """Write the figures of a run's steps to a folder of the run: ``step``, ``figure`` and ``value``, as text."""
+    rows = [(step, figure, str(value)) for step, figures in steps.items() for figure, value in figures.items()]
+    spark.createDataFrame(rows, "step string, figure string, value string").write.parquet(run_folder(spark, name))
+
+
 # ---- feed ----------------------------------------------------------------
 
 
@@ -86,9 +92,10 @@ def flag_unusual_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job to a new Parquet folder and return the rows written."""
+    """Run the cleaning job to a new Parquet folder, write its counts and rejected files to another, and return the rows."""
     out = run_folder(spark, "clean")
-    clean.run_clean(*read_feed(spark, data_dir), output=out)
+    report = clean.run_clean(*read_feed(spark, data_dir), output=out)
+    _write_figures(spark, "clean-figures", {"clean": {**report.counts, "rejected_files": report.rejected_files}})
     return spark.read.parquet(out).select(*S.CLEAN_WITH_SOURCE)
 
 
@@ -285,18 +292,23 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_load_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the batch skipping already-stored ids (run twice); return the table after the job."""
+    """Load the batch skipping already-stored ids (run twice); return the table after the job.
+
+    How many rows each run skipped and added is written to a folder of the run.
+    """
     table = _seeded_table(spark, data_dir, "stored-retry")
-    load.load(_batch(spark, data_dir), table, on_conflict="skip")
-    load.load(_batch(spark, data_dir), table, on_conflict="skip")
+    runs = [load.load(_batch(spark, data_dir), table, on_conflict="skip") for _ in range(2)]
+    figures = {f"load {i}": {"rows_skipped": r.rows_skipped, "rows_appended": r.rows_appended} for i, r in enumerate(runs, 1)}
+    _write_figures(spark, "retry-figures", figures)
     return table.read()
 
 
 def daily_fraud_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Clean the latest day's files, load them into a copy of the stored table, report alerts."""
+    """Clean the latest day's files, load them into a copy of the stored table, report alerts; write each step's figures."""
     table = _seeded_table(spark, data_dir, "stored-daily")
     card_feed, feed_files = read_feed(spark, data_dir)
     result = daily.run_day(card_feed, feed_files, table, run_folder(spark, "daily-clean"), day=day)
+    _write_figures(spark, "daily-figures", result.steps)
     return result.alerts
 
 
@@ -382,9 +394,10 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all CSV files into one Parquet folder, with the report of files beside it, and return the rows written."""
     out = run_folder(spark, "clean-csv")
-    csv_folder.clean_csv_folder(
+    counts = csv_folder.clean_csv_folder(
         read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"), f"{out}/rows", f"{out}/files"
     )
+    _write_figures(spark, "clean-csv-figures", {"clean": counts})
     return spark.read.parquet(f"{out}/rows").withColumnRenamed(S.FEED_FILE, "file_name")
 
 
