@@ -18,9 +18,10 @@ from spendwatch.functions.storage import instant
 from spendwatch.operators import anomalies, quality
 from spendwatch.operators import cleaning
 from spendwatch.operators.dedup import keep_first
-from spendwatch.plans import alert_history, clean, csv_folder, daily, dashboard, load, reports
+from spendwatch.plans import alert_history, backtest, clean, csv_folder, daily, dashboard, load, quarantine, reports, settle
 from spendwatch.session import run_folder, session_zone
 from spendwatch.sources import csv_lines, feed, store
+from spendwatch.sources.ledger import Ledger
 from spendwatch.sources.tables import read_feed, read_table
 
 # Default reporting period of the date-range alert report.
@@ -312,6 +313,27 @@ def daily_fraud_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     return result.alerts
 
 
+def _seeded_ledger(spark: SparkSession, data_dir: str, name: str, schemas: dict) -> Ledger:
+    """A fresh table published load by load, whose first load is the delivered history."""
+    ledger = Ledger(spark, run_folder(spark, name), schemas)
+    empty = {table: spark.createDataFrame([], schema) for table, schema in schemas.items()}
+    ledger.publish(0, {**empty, "transactions": store.conform(_history(spark, data_dir))})
+    return ledger
+
+
+def load_feed_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every storable feed row into a copy of the stored table and set the others aside; return each row's outcome."""
+    table = _seeded_ledger(spark, data_dir, "stored-quarantine", quarantine.SCHEMAS)
+    return quarantine.load_with_quarantine(*read_feed(spark, data_dir), table, run_folder(spark, "quarantine"))
+
+
+def settle_pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle pending rows of a copy of the stored table from the feed; return the table, and write how many were settled."""
+    table = _seeded_ledger(spark, data_dir, "stored-settled", {settle.TRANSACTIONS: S.STORED_SCHEMA})
+    _write_figures(spark, "settle-figures", {"settle": settle.settle(*read_feed(spark, data_dir), table, run_folder(spark, "settle"))})
+    return table.read(settle.TRANSACTIONS)
+
+
 # ---- operations reports ------------------------------------------------------
 
 
@@ -332,6 +354,11 @@ def alerts_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend alerts that other jump factors and amount limits would have raised over the stored history."""
+    return backtest.alert_thresholds(_history(spark, data_dir))
+
+
 def customer_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spend alert published while the feed's files were loaded in turn, with when it came and went."""
     card_feed, feed_files = read_feed(spark, data_dir)
