@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +58,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_
     known = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_good")).where("_good IS NOT NULL")
     chosen = known.orderBy(F.xxhash64(id_col), id_col).limit(limit)
 
-    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [features(t).tobytes() for t in frame["text"]]
-            yield pd.DataFrame({"good": frame["good"], "features": rows}, columns=["good", "features"])
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.array([features(text.as_py()).tobytes() for text in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("good"), rows], names=["good", "features"])
 
     # Inner join on at most `limit` ids.
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-    rows = texts.select(F.col("_good").cast("double").alias("good"), "text").mapInPandas(describe, "good double, features binary").limit(2 * limit).collect()
+    rows = texts.select(F.col("_good").cast("double").alias("good"), "text").mapInArrow(describe, "good double, features binary").limit(2 * limit).collect()
     good = np.array([r[0] for r in rows])
     if len(set(good)) < 2:
         return np.zeros(PAIRS + 4)
@@ -107,11 +107,12 @@ def with_quality(
     """
     weights = train(docs, labels, id_col, text_col, label_col, limit)
 
-    def evidence(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([float(features(t) @ weights) for t in batch], dtype=float)
+    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One text at a time leaves Arrow's memory, so long texts never stand side by side as strings.
+        for texts in batches:
+            yield pa.array([float(features(text.as_py()) @ weights) for text in texts], pa.float64())
 
-    score = F.pandas_udf(evidence, "double")
+    score = F.arrow_udf(evidence, "double")
     docs = docs.drop("text_score", "site_share", "quality_score", "kept")
     scored = docs.withColumns({"text_score": score(F.col(text_col)), "_host": host, "_path": path})
     likely = 1 / (1 + F.exp(-F.col("text_score")))
