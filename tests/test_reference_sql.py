@@ -34,6 +34,7 @@ def test_query_matches_reference_sql(spark, small_dir, sql_file):
     [
         "spend_anomalies", "clean_transactions", "check_unique_key", "duplicate_variants", "quality_violations",
         "late_row_alert_changes", "retry_load_skip_existing", "daily_fraud_run", "check_not_null",
+        "backtest_alert_thresholds", "load_feed_with_quarantine",
         "alerts_by_sender",
     ],
 )
