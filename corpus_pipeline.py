@@ -20,6 +20,8 @@ from spendwatch.session import run_folder
 NEAR_WORDS = 5
 NEAR_PERCENT = 80
 ROW = "_row"
+# The Python workers also serve the other stages and keep what they remember, so packing remembers fewer words here.
+REMEMBERED_WORDS = 250_000
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences; each piece has its token ids and its place."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed(packing.token_pieces(docs, tokenizer, END_TOKEN))
+    return packing.packed(packing.token_pieces(docs, tokenizer, END_TOKEN, remembered=REMEMBERED_WORDS))
 
 
 STAGES = [

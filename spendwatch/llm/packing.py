@@ -36,15 +36,16 @@ GROUP_BYTES = 4_000_000
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space and never join words across it.
 
-    Each distinct word is encoded once and remembered, as little-endian bytes.
-    New words are encoded many at a time, with a NUL character between them.
+    Words are remembered, as little-endian bytes. Beyond ``remembered`` words, only those
+    in use stay. New words are encoded many at a time, with a NUL character between them.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = MEMO_ENTRIES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.remembered = remembered
         self.between = self.ids("\0")
 
     def ids(self, text: str) -> np.ndarray:
@@ -62,7 +63,7 @@ class WordEncoder:
         """The ids of each text, four bytes each."""
         words = [text.encode().split() for text in texts]
         distinct = set().union(*words)
-        if len(self.known) + len(distinct) > MEMO_ENTRIES:
+        if len(self.known) + len(distinct) > self.remembered:
             # What is in use stays.
             self.known = {w: self.known[w] for w in distinct if w in self.known}
         new = distinct.difference(self.known)
@@ -83,13 +84,15 @@ def token_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
     with_ids: bool = True,
+    remembered: int = MEMO_ENTRIES,
 ) -> DataFrame:
     """Cut every document's tokens, with ``end_id`` after them, into pieces of at most ``window``.
 
     ``tokenizer_path`` names a ``tokenizer.json`` that drops white space, which
     the driver can read. Columns: the id, ``start``, ``length``, ``ids_crc32``
     (of the ids as little-endian 32-bit numbers), ``doc_tokens``, and ``ids``
-    in that form if asked for. A missing text is empty: one piece with the end
+    in that form if asked for. Each Python worker remembers the ids of about
+    ``remembered`` words, which take some 0.4 KB each. A missing text is empty: one piece with the end
     token alone. Repeated rows and missing ids make pieces like any other.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -111,7 +114,7 @@ def token_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # Kept in the worker's copy of the broadcast value, so later tasks start with its words.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"])
+            shared.value["encoder"] = WordEncoder(shared.value["tokenizer"], remembered)
         for batch in batches:
             for first, texts in groups(batch.column(1)):
                 rows, numbers, ids = [], [], []

@@ -73,10 +73,9 @@ def test_short_texts_fill_their_sequences(spark):
     assert sequences.filled.sum() == sum(i % 3 + 1 for i in range(20_000)) and len(sequences) == 10
 
 
-def test_words_are_encoded_like_whole_texts(texts, monkeypatch):
-    monkeypatch.setattr(packing, "MEMO_ENTRIES", 50)
+def test_words_are_encoded_like_whole_texts(texts):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
-    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read(), remembered=50)
     # Made up: NUL characters inside words and on their own, a special string, other white space.
     odd = ["", "a\0b \0 \0\0 c", "ΣΑΣ é. <|endoftext|>. it's", " \x1c z", "\x85q"]
     given = [*odd, *(t or "" for t in texts), *odd]
