@@ -18,9 +18,10 @@ from spendwatch.functions.storage import instant
 from spendwatch.operators import anomalies, quality
 from spendwatch.operators import cleaning
 from spendwatch.operators.dedup import keep_first
-from spendwatch.plans import alert_history, backtest, clean, csv_folder, daily, dashboard, load, quarantine, reports, settle
+from spendwatch.plans import alert_history, backtest, clean, csv_folder, daily, dashboard, features, load, quarantine, reports, settle, spend_limits
 from spendwatch.session import run_folder, session_zone
 from spendwatch.sources import csv_lines, feed, store
+from spendwatch.sources.customer_layout import CustomerLayout
 from spendwatch.sources.ledger import Ledger
 from spendwatch.sources.tables import read_feed, read_table
 
@@ -29,6 +30,8 @@ PERIOD_START = "2026-06-14 00:00:00"
 PERIOD_END = "2026-06-22 00:00:00"
 # Default customer of the history lookup: the corporate card.
 DEFAULT_CUSTOMER = "C-00000000"
+# Spending limits are learned from transactions before this instant and applied to later ones.
+LEARN_UNTIL = "2026-06-01 00:00:00"
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +307,19 @@ def retry_load_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def add_batch_to_customer_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the batch to a copy of the stored table kept by customer and time; return the table after the job.
+
+    Rows added and skipped, and files rewritten and kept, are written to a folder of the run.
+    """
+    table = CustomerLayout(spark, run_folder(spark, "customer-layout"))
+    table.start(_history(spark, data_dir))
+    result = load.load(_batch(spark, data_dir), table, on_conflict="skip")
+    rows = {"rows_appended": result.rows_appended, "rows_skipped": result.rows_skipped, "violations": result.violation_count}
+    _write_figures(spark, "customer-layout-figures", {"add": {**rows, **table.last_change}})
+    return table.read()
+
+
 def daily_fraud_run(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Clean the latest day's files, load them into a copy of the stored table, report alerts; write each step's figures."""
     table = _seeded_table(spark, data_dir, "stored-daily")
@@ -439,3 +455,18 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_fraud_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures by merchant type, with totals by month and over all."""
     return dashboard.monthly_figures(_history(spark, data_dir))
+
+
+# ---- models --------------------------------------------------------------------
+
+
+def fraud_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approved transaction with its customer's spending up to that moment, and whether it raised an alert."""
+    return features.fraud_features(_history(spark, data_dir))
+
+
+def learn_spend_limits(spark: SparkSession, data_dir: str, until: str = LEARN_UNTIL) -> DataFrame:
+    """Write the limits learned from transactions before ``until`` to a folder of the run, and judge the later ones by them."""
+    history, split, path = _history(spark, data_dir), _utc(spark, until), run_folder(spark, "spend-limits")
+    spend_limits.learn_limits(history.where(F.col(S.TIME) < split)).write.parquet(path)
+    return spend_limits.score(history.where(F.col(S.TIME) >= split), spark.read.parquet(path))
