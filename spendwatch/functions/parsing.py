@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendwatch.functions.storage import utc_text
 from spendwatch.schema import MISSING_AMOUNT_TOKENS
 
 # 'yyyy-MM-dd HH:mm:ss', 'T' allowed for the space, optional fraction.
@@ -32,6 +33,14 @@ def event_time(raw: str | Column) -> Column:
     return F.when(shaped, F.regexp_replace(raw, "T", " ").try_cast("timestamp_ntz"))
 
 
+def standard_time(raw: str | Column, time_format: str) -> Column:
+    """Time text written in ``time_format`` (Spark's datetime pattern, without a zone) as the feed's own; other text unchanged."""
+    raw = _col(raw)
+    # Read and written as UTC, so that the session zone's clock changes leave it as it is.
+    parsed = F.try_to_timestamp(F.concat(raw, F.lit(" +0000")), F.lit(f"{time_format} Z"))
+    return F.coalesce(utc_text(parsed), raw)
+
+
 def bad_event_time(raw: str | Column) -> Column:
     """True when time text is present but not a valid feed time."""
     raw = _col(raw)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.functions import parsing
 from spendwatch.operators.joins import join_per_file
+from spendwatch.session import checkpoint_root
 
 ARRIVED = "_arrived_at"
 FEED_DATE = "_feed_date"
@@ -232,6 +233,7 @@ def read_feed_csv(
     paths: list[str] | str,
     senders: DataFrame | None = None,
     check_fields: bool = True,
+    time_format: str | None = None,
 ) -> FeedTables:
     """Read headered CSV feed files into the ``card_feed`` / ``feed_files`` form.
 
@@ -242,7 +244,9 @@ def read_feed_csv(
     in its ``txn_YYYYMMDD_*`` name; ``senders`` (``file_name, sender``) may
     supply the sender. An absent path raises, as Spark does for a missing
     input. With ``check_fields`` a line with more or fewer fields than its
-    file's header raises :class:`RaggedLinesError`.
+    file's header raises :class:`RaggedLinesError`. With ``time_format``, such as
+    ``dd/MM/yyyy HH:mm``, times written that way are accepted too. The lines are
+    read once and kept below ``spark.checkpoint.dir``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if check_fields:
@@ -260,11 +264,19 @@ def read_feed_csv(
             *cols,
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_pos"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    # Line numbers restart in each file; one file's lines share one window.
-    lines = raw.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")))
+    # A large file is read in splits by many tasks. Within a split, lines have consecutive
+    # numbers; those of the splits before it come first. Only one row per split is shuffled.
+    # The lines are kept, since a second read may split the files differently.
+    checkpoint_root(spark)
+    raw = raw.checkpoint()
+    splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    lines = raw.join(splits, ["file_name", "_split"]).withColumn("line_no", F.col("_before") + F.col("_pos") - F.col("_first") + 1)
     fields = F.array(*[F.col(c) for c in cols])
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
@@ -280,6 +292,8 @@ def read_feed_csv(
         F.col("file_name").alias(S.FEED_FILE),
         F.col("line_no").cast("bigint").alias(S.LINE_NO),
     )
+    if time_format:
+        card_feed = card_feed.withColumn(S.TIME, parsing.standard_time(S.TIME, time_format))
     feed_files = headers.select(
         "file_name",
         F.to_date(F.regexp_extract("file_name", r"txn_(\d{8})", 1), "yyyyMMdd").alias("feed_date"),

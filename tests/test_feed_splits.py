@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 
+from spendwatch import schema as S
 from spendwatch.plans import clean
 from spendwatch.sources import feed
 
@@ -46,3 +48,20 @@ def test_line_numbers_and_first_copy_with_tiny_splits(spark, tmp_path):
         for i, line in enumerate(lines[1:], start=2):
             expected.setdefault(line.split(",")[2], (name, i))
     assert {r.id_transaccion: (r.feed_file, r.line_no) for r in kept} == expected
+
+
+def test_times_in_a_given_format_are_read_and_refused_without_it(spark, tmp_path):
+    path = tmp_path / "txn_20260329_s00_00.csv"
+    # Made-up rows; 02:30 does not exist in Madrid on that day.
+    times = ["29/03/2026 02:30", "2026-03-29 05:00:00", ""]
+    path.write_text("\n".join([",".join(S.REQUIRED_COLUMNS), *(f"{i},c,{t},5,nacional,aprobada" for i, t in enumerate(times))]) + "\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        tables = feed.read_feed_csv(spark, str(path), time_format="dd/MM/yyyy HH:mm")
+        found = {r[S.KEY]: r[S.TIME] for r in feed.scan(tables.card_feed, tables.feed_files).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {"0": datetime.datetime(2026, 3, 29, 2, 30), "1": datetime.datetime(2026, 3, 29, 5), "2": None}
+    tables = feed.read_feed_csv(spark, str(path))
+    assert [r.value for r in feed.parse_errors(tables.card_feed, tables.feed_files).collect()] == times[:1]
