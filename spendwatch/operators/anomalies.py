@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendwatch import schema as S
 from spendwatch.functions import rules
-from spendwatch.operators.ordered import with_previous
+from spendwatch.operators.ordered import chunks_for, previous_marked, with_previous
 
 # Per-customer order: time, then id; NULLs (only in unchecked input) last.
 HISTORY_ORDER = [S.TIME, S.KEY]
@@ -60,8 +60,9 @@ def sort_alerts(alerts: DataFrame) -> DataFrame:
 
 def spend_alerts(stored: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
     """Unsorted alerts over all of ``stored``."""
-    rows = with_previous(approved(stored), S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "monto_anterior")
-    return alerts_from_previous(rows, factor)
+    jump = rules.jump_at_least(S.AMOUNT, "monto_anterior", factor)
+    rows = approved(stored).withColumn("_any", F.lit(True))
+    return alerts_from_previous(previous_marked(rows, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, {"monto_anterior": "_any"}, jump, chunks_for(stored)), factor)
 
 
 def spend_anomalies(stored: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
@@ -145,6 +146,40 @@ def region_alerts(rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
     return alerts_from_previous(prev.where(F.col("_in_region")), factor)
 
 
+# Up to this many customers (~50 bytes each) are broadcast to leave out the history of all others.
+MAX_BROADCAST_CUSTOMERS = 500_000
+
+
+def changed_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> DataFrame:
+    """Alerts that ``new_rows`` add to those of ``stored`` (``change='added'``) or withdraw (``'removed'``).
+
+    An alert whose values change is removed with the old ones and added with the
+    new. A row's alert can only change if the row just before it is new, so history
+    and new rows are put in order once, and each row is judged against the row
+    before it and against the stored row before it.
+    """
+    fresh = approved(new_rows).withColumns({"_new": F.lit(True), "_stored": F.lit(False)})
+    history = approved(stored).where(F.col(S.CUSTOMER).isNotNull()).withColumns({"_new": F.lit(False), "_stored": F.lit(True)})
+    customers = fresh.select(S.CUSTOMER).distinct()
+    if customers.limit(MAX_BROADCAST_CUSTOMERS + 1).count() <= MAX_BROADCAST_CUSTOMERS:
+        history = history.join(F.broadcast(customers), S.CUSTOMER, "left_semi").select(*fresh.columns)
+    rows = history.unionByName(fresh).withColumn("_any", F.lit(True))
+    before = F.col("_stored") & rules.jump_at_least(S.AMOUNT, "_stored_before", factor)
+    after = rules.jump_at_least(S.AMOUNT, "_before", factor)
+    differs = F.col("_new") | ~F.col("_before").eqNullSafe(F.col("_stored_before"))
+    marks = {"_before": "_any", "_stored_before": "_stored"}
+    changed = previous_marked(rows, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, marks, differs & (before | after), chunks_for(stored))
+    judged = F.array(
+        F.when(before, F.struct(F.col("_stored_before").alias("monto_anterior"), F.lit(-1).alias("_n"))),
+        F.when(after, F.struct(F.col("_before").alias("monto_anterior"), F.lit(1).alias("_n"))),
+    )
+    alerts = alerts_from_previous(changed.select("*", F.inline(F.array_compact(judged))), factor, ("_n",))
+    # Equal alerts that were there before and after, on other copies of a row, are no change.
+    counted = alerts.groupBy(*S.ALERT_COLUMNS).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed")
+    return counted.select(*S.ALERT_COLUMNS, F.explode(F.array_repeat(change, F.abs("_n").cast("int"))).alias("change"))
+
+
 def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
     """Alerts the new rows can change, ``(before, after)``, over the affected region only."""
     old_rows, new_all = affected_region(stored, new_rows)

@@ -32,10 +32,12 @@ therefore written once with a reliable ``checkpoint()`` (to the shared
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -45,6 +47,14 @@ CHUNK = "_chunk"
 LOCAL_PREV = "_local_prev"
 CHUNK_START = "_chunk_start"
 CHUNK_END = "_chunk_end"
+# A chunk of this many rows is sorted within some 200 MB, so larger tables get more chunks, not larger ones.
+ROWS_PER_CHUNK = 1_000_000
+
+
+def chunks_for(table: DataFrame) -> int:
+    """Chunks to order the rows of ``table`` in: the session's shuffle partitions, or more when it is large."""
+    least = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-table.count() // ROWS_PER_CHUNK))
 
 
 def _same(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -144,3 +154,87 @@ def with_previous(
         .withColumn(out, F.when(F.col(CHUNK_START), F.col("_carry")).otherwise(F.col(LOCAL_PREV)))
         .drop("_carry_chunk", "_carry", LOCAL_PREV, CHUNK_START, CHUNK_END, CHUNK)
     )
+
+
+def _marked_before(batches: Iterator[pa.RecordBatch], group: str, value: str, marks: dict[str, str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Add to each row of a sorted chunk the ``value`` of the nearest marked row before it, for every entry of ``marks``.
+
+    ``_open_<out>`` tells that the row may have to look into earlier chunks. The
+    chunk's last row has ``_chunk_end``, and in ``_last_<out>`` what a next row would see.
+    """
+    held, before_g, first = None, None, True
+    # What the next row sees, if it is of the same group: an array of one value, or None.
+    seen = dict.fromkeys(marks)
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        if held is not None:
+            yield held
+        g, v, row = batch.column(group), batch.column(value), np.arange(n)
+        same = _same(g, pa.concat_arrays([g.slice(0, 1) if before_g is None else before_g, g.slice(0, n - 1)]))
+        # Row at which the group began; -1: before this batch.
+        began = np.maximum.accumulate(np.where(same.to_numpy(zero_copy_only=False), -1, row))
+        added = {CHUNK_END: pa.array(row == n - 1)}
+        for out, mark in marks.items():
+            marked = np.maximum.accumulate(np.where(pc.fill_null(batch.column(mark), False).to_numpy(zero_copy_only=False), row, -1))
+            place = np.concatenate([[-1], marked[:-1]])
+            inside = (place >= 0) & (place >= began)
+            earlier = ~inside & (began == -1)
+            values = pa.concat_arrays([v, pa.nulls(1, v.type) if seen[out] is None else seen[out]])
+            added[out] = values.take(pa.array(np.where(inside, place, n), mask=~(inside | earlier)))
+            added[f"_open_{out}"] = pa.array(earlier & (first and seen[out] is None))
+            if marked[-1] >= max(began[-1], 0):
+                seen[out] = v.slice(marked[-1], 1)
+            elif began[-1] != -1:
+                seen[out] = None
+            last = pa.nulls(1, v.type) if seen[out] is None else seen[out]
+            some = pa.array([seen[out] is None])
+            last = pa.StructArray.from_arrays([last], fields=[pa.field("value", v.type)], mask=some)
+            added[f"_last_{out}"] = pa.concat_arrays([pa.nulls(n - 1, last.type), last])
+        first = first and began[-1] == -1
+        before_g = g.slice(n - 1)
+        whole = pa.RecordBatch.from_arrays([added[f.name] if f.name in added else batch.column(f.name) for f in schema], schema=schema)
+        # The last row is held back: only the last batch's is the chunk's.
+        held = whole
+        if n > 1:
+            yield whole.slice(0, n - 1)
+            held = whole.slice(n - 1)
+        end = held.schema.get_field_index(CHUNK_END)
+        ending, held = held, held.set_column(end, schema.field(end), pa.array([False]))
+    if held is not None:
+        yield ending
+
+
+def previous_marked(df: DataFrame, group: str, order: list[str], value: str, marks: dict[str, str], keep: Column, chunks: int) -> DataFrame:
+    """Rows of ``df`` that satisfy ``keep``, with the ``value`` of marked rows before them.
+
+    ``marks`` names the columns to add and for each the boolean column that marks
+    rows: the added column is the ``value`` of the nearest marked row before, within
+    ``group`` by ``order`` (NULL if there is none). ``keep`` may use the added columns. All are found in one
+    pass over the ordered rows, and only rows that are kept are written.
+    """
+    sort = [F.col(group).asc_nulls_first(), *(F.col(c).asc_nulls_last() for c in order)]
+    ranged = df.repartitionByRange(chunks, *sort).withColumn(CHUNK, F.spark_partition_id()).sortWithinPartitions(*sort)
+    kind = df.schema[value].dataType
+    fields = [StructField(f.name, f.dataType) for f in ranged.schema] + [StructField(CHUNK_END, BooleanType())]
+    for out in marks:
+        last = StructType([StructField("value", kind)])
+        fields += [StructField(out, kind), StructField(f"_open_{out}", BooleanType()), StructField(f"_last_{out}", last)]
+    schema = StructType(fields)
+    arrow = df.sparkSession.createDataFrame([], schema).toArrow().schema
+    checkpoint_root(df.sparkSession)
+    is_open = reduce(lambda a, b: a | b, [F.col(f"_open_{out}") for out in marks])
+    local = ranged.mapInArrow(lambda it: _marked_before(it, group, value, marks, arrow), schema)
+    local = local.where(keep | is_open | F.col(CHUNK_END)).checkpoint(eager=True)
+    # One row per chunk: what the first rows of the next one see, if they are of the same group.
+    by_chunk = Window.orderBy(CHUNK)
+    so_far = Window.partitionBy(group).orderBy(CHUNK)
+    ends = local.where(CHUNK_END).select(
+        F.lead(CHUNK).over(by_chunk).alias("_next_chunk"),
+        F.col(group).alias("_end_group"),
+        *(F.last(f"_last_{out}", ignorenulls=True).over(so_far).alias(f"_carry_{out}") for out in marks),
+    )
+    on = is_open & (F.col(CHUNK) == F.col("_next_chunk")) & F.col(group).eqNullSafe(F.col("_end_group"))
+    found = {out: F.when(F.col(f"_open_{out}"), F.col(f"_carry_{out}.value")).otherwise(F.col(out)) for out in marks}
+    return local.join(F.broadcast(ends), on, "left").withColumns(found).where(keep).select(*df.columns, *marks)

@@ -5,10 +5,9 @@ create an alert, or withdraw or correct an alert whose previous row it now
 sits before. There is no watermark and no state store: each micro-batch
 
 1. drops rows whose id is already in the accumulated table;
-2. recomputes alerts only in the region the new rows can affect (per
-   customer, from its earliest new approved row on, plus one predecessor),
-   once without and once with the new rows;
-3. appends the difference to an append-only change log (``change`` is
+2. puts the approved rows of the new rows' customers in order once and finds
+   the alerts that differ without and with the new rows;
+3. appends them to an append-only change log (``change`` is
    ``added`` or ``removed``, with the batch id), then appends the new rows.
 
 The current alert list is the latest change of every id whose latest change
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 
 from spendwatch import schema as S
 from spendwatch.operators import anomalies
-from spendwatch.plans.reports import alert_changes
 from spendwatch.sources.store import conform
 from spendwatch.streaming.feed_stream import MAX_FILE_AGE, ensure_folder
 
@@ -49,23 +47,18 @@ class AlertStreamPaths:
 def process_batch(batch: DataFrame, batch_id: int, paths: AlertStreamPaths) -> None:
     """Handle one micro-batch of arriving stored rows (see module docs)."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    store = conform(spark.read.schema(S.STORED_SCHEMA).parquet(paths.store))
+    # Kept, so that arriving ids are looked up among the stored ones once.
+    new_rows = conform(batch).join(store.select(S.KEY), S.KEY, "left_anti").persist()
     try:
-        _process(batch, batch_id, paths, spark)
+        logged = spark.read.schema(CHANGE_SCHEMA).parquet(paths.changes).where(F.col("batch_id") == batch_id)
+        if logged.limit(1).count() == 0:
+            changes = anomalies.changed_alerts(store, new_rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            # One file, so that a stop leaves the batch's changes logged whole or not at all.
+            changes.repartition(1).write.mode("append").parquet(paths.changes)
+        new_rows.write.mode("append").parquet(paths.store)
     finally:
-        batch.unpersist()
-
-
-def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> None:
-    store = conform(spark.read.schema(S.STORED_SCHEMA).parquet(paths.store))
-    new_rows = conform(batch).join(store.select(S.KEY), S.KEY, "left_anti")
-    logged = spark.read.schema(CHANGE_SCHEMA).parquet(paths.changes).where(F.col("batch_id") == batch_id)
-    if logged.limit(1).count() == 0:
-        before, after = anomalies.affected_alerts(store, new_rows)
-        changes = alert_changes(before, after).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        # One file, so that a stop leaves the batch's changes logged whole or not at all.
-        changes.repartition(1).write.mode("append").parquet(paths.changes)
-    new_rows.write.mode("append").parquet(paths.store)
+        new_rows.unpersist()
 
 
 def current_alerts(spark: SparkSession, changes: str) -> DataFrame:
