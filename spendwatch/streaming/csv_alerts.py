@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.operators import anomalies
 from spendwatch.plans import load
-from spendwatch.plans.reports import alert_changes
 from spendwatch.sources import csv_lines
 from spendwatch.sources.ledger import Ledger
 from spendwatch.sources.store import conform
@@ -124,7 +123,7 @@ def _process(kept: list[DataFrame], batch_id: int, paths: CsvAlertPaths, ledger:
         if not accepted.get(f["file_name"], True):
             f["outcome"], f["reason"] = "refused", ingest.BROKEN
     new_rows = load.stored_form(new)
-    changes = alert_changes(*anomalies.affected_alerts(stored, new_rows)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    changes = anomalies.changed_alerts(stored, new_rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     outcomes = spark.createDataFrame(files, OUTCOME_SCHEMA)
     ledger.publish(batch_id, {"transactions": conform(new_rows), "alert_changes": changes, "files": outcomes})
 
