@@ -178,9 +178,3 @@ def changed_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_
     counted = alerts.groupBy(*S.ALERT_COLUMNS).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
     change = F.when(F.col("_n") > 0, "added").otherwise("removed")
     return counted.select(*S.ALERT_COLUMNS, F.explode(F.array_repeat(change, F.abs("_n").cast("int"))).alias("change"))
-
-
-def affected_alerts(stored: DataFrame, new_rows: DataFrame, factor: int = S.JUMP_FACTOR) -> tuple[DataFrame, DataFrame]:
-    """Alerts the new rows can change, ``(before, after)``, over the affected region only."""
-    old_rows, new_all = affected_region(stored, new_rows)
-    return region_alerts(old_rows, factor), region_alerts(new_all, factor)

@@ -76,7 +76,7 @@ def batch_alerts(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     """Alerts of the new rows only, each judged against its customer's full history.
 
     Computed over the affected region only (see
-    :func:`~spendwatch.operators.anomalies.affected_alerts`): the new rows'
+    :func:`~spendwatch.operators.anomalies.affected_region`): the new rows'
     customers from their earliest new row on, plus one predecessor each.
     """
     _, rows = anomalies.affected_region(stored, new_stored_rows)
@@ -87,12 +87,10 @@ def batch_alerts(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
 def late_arrival_changes(stored: DataFrame, new_stored_rows: DataFrame) -> DataFrame:
     """How the alert list changes when ``new_stored_rows`` join ``stored``.
 
-    Alerts before the earliest new row of each customer, and all alerts of
-    customers without new rows, cannot change, so only the affected region is
-    recomputed, with and without the new rows.
+    Only alerts just after a new row can change; see
+    :func:`~spendwatch.operators.anomalies.changed_alerts`.
     """
-    before, after = anomalies.affected_alerts(stored, new_stored_rows)
-    return alert_changes(before, after)
+    return anomalies.changed_alerts(stored, new_stored_rows)
 
 
 def feed_violations(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
