@@ -83,10 +83,6 @@ def already_stored(rows: DataFrame, stored: DataFrame, locator: list[str] = FEED
     return rows.join(stored_keys_of(rows, stored), S.KEY, "left_semi").select(*_keep(locator, S.KEY))
 
 
-def _rule(df: DataFrame, rule: str, locator: list[str]) -> DataFrame:
-    return df.select(*_keep(locator, S.KEY), F.lit(rule).alias("rule"))
-
-
 def row_rules(rows: DataFrame) -> Column:
     """Names of the per-row rules a row breaks, as an array (empty when none)."""
     present = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_PRESENT])
@@ -112,15 +108,24 @@ def violations(
 
     Rules: ``unique_key``, ``not_null``, ``amount_range``,
     ``merchant_domain``, ``status_domain`` and, when ``stored`` is given,
-    ``already_stored``. The per-row rules are found in a single pass; only
-    the repeated-id count and the stored-id lookup need their own join.
+    ``already_stored``. The per-row rules are found in a single pass. For the
+    other two, ids of ``rows`` and of ``stored`` are counted together, and only
+    those that break a rule are joined back.
     """
     keep = _keep(locator, S.KEY)
     per_row = rows.select(*keep, F.explode(row_rules(rows)).alias("rule"))
-    parts = [_rule(repeated_keys(rows, locator), "unique_key", locator), per_row]
+    ids = rows.select(S.KEY, F.lit(1).alias("_mine"), F.lit(0).alias("_stored"))
     if stored is not None:
-        parts.append(_rule(already_stored(rows, stored, locator), "already_stored", locator))
-    return reduce(DataFrame.unionByName, parts)
+        ids = ids.unionByName(stored.select(S.KEY, F.lit(0).alias("_mine"), F.lit(1).alias("_stored")))
+    counted = ids.where(F.col(S.KEY).isNotNull()).groupBy(S.KEY).agg(F.sum("_mine").alias("_mine"), F.max("_stored").alias("_stored"))
+    broken = F.array_compact(
+        F.array(
+            F.when(F.col("_mine") > 1, F.lit("unique_key")),
+            F.when((F.col("_mine") > 0) & (F.col("_stored") > 0), F.lit("already_stored")),
+        )
+    )
+    found = counted.select(S.KEY, broken.alias("_rules")).where(F.size("_rules") > 0)
+    return rows.select(*keep).join(found, S.KEY).select(*keep, F.explode("_rules").alias("rule")).unionByName(per_row)
 
 
 def audit(stored: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spendwatch import schema as S
 from spendwatch.operators.cleaning import fill_rejected_amount, flag_unusual_amount
 from spendwatch.operators.dedup import keep_first
+from spendwatch.operators.ordered import ROWS_PER_CHUNK
 from spendwatch.sources import feed
 
 
@@ -116,6 +117,14 @@ def write_clean(rows: DataFrame, path: str, with_source: bool = True) -> None:
     rows.select(*cols).write.mode("overwrite").parquet(path)
 
 
+def in_small_tasks(card_feed: DataFrame, rows_per_task: int = ROWS_PER_CHUNK) -> DataFrame:
+    """``card_feed`` dealt out by file and line if the tasks that read it hold more rows each: every task sorts its rows."""
+    rows = card_feed.count()
+    if rows <= rows_per_task * card_feed.rdd.getNumPartitions():
+        return card_feed
+    return card_feed.repartition(-(-rows // rows_per_task), S.FEED_FILE, S.LINE_NO)
+
+
 def run_clean(card_feed: DataFrame, feed_files: DataFrame, output: str, with_source: bool = True) -> CleanReport:
     """Clean the feed and write it to ``output``; report counts and rejected files.
 
@@ -129,7 +138,7 @@ def run_clean(card_feed: DataFrame, feed_files: DataFrame, output: str, with_sou
     info = feed.file_info(card_feed, feed_files).cache()
     try:
         obs = Observation("clean_counts")
-        rows = clean_rows(feed.accepted_rows_with(card_feed, info, feed_files)).observe(
+        rows = clean_rows(feed.accepted_rows_with(in_small_tasks(card_feed), info, feed_files)).observe(
             obs,
             F.count(F.lit(1)).alias("rows_kept"),
             F.count_if(F.col("filled")).alias("amounts_filled"),
