@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendwatch import schema as S
 from spendwatch.functions import rules
 from spendwatch.operators.anomalies import HISTORY_ORDER
-from spendwatch.operators.ordered import with_previous
+from spendwatch.operators.ordered import chunks_for, previous_marked
 
 DAY_MICROS = 86_400_000_000
 
@@ -51,43 +53,46 @@ def build_star_schema(stored: DataFrame, folder: str) -> DataFrame:
 def monthly_figures(stored: DataFrame) -> DataFrame:
     """Transactions, approved spend, spend alerts and customers by UTC month and merchant type, by month and in total.
 
-    Rows are first summed per month, merchant type and customer, so only those
-    sums are repeated for the three levels and for counting customers.
+    Rows are put in order by customer, which finds the alerts, and are then summed
+    per month, merchant type and customer. Months and the total are summed from
+    those sums, still by customer, so customers are counted without being repeated.
     """
-    columns = [S.KEY, S.CUSTOMER, S.TIME, S.AMOUNT, S.MERCHANT, S.FLAG]
-    approved = with_previous(stored.where(F.col(S.STATUS) == S.APPROVED).select(*columns), S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, "_previous")
-    alerts = approved.where(rules.jump_at_least(S.AMOUNT, "_previous", S.JUMP_FACTOR)).select(*columns).withColumns(
-        {S.STATUS: F.lit(None).cast("string"), "_alert": F.lit(True)}
-    )
-    both = stored.select(*columns, S.STATUS).withColumn("_alert", F.lit(False)).unionByName(alerts)
-    own, status = ~F.col("_alert"), F.col(S.STATUS)
+    columns = [S.KEY, S.CUSTOMER, S.TIME, S.AMOUNT, S.MERCHANT, S.FLAG, S.STATUS]
+    status = F.col(S.STATUS)
+    marked = stored.select(*columns, F.coalesce(status == S.APPROVED, F.lit(False)).alias("_approved"))
+    rows = previous_marked(marked, S.CUSTOMER, HISTORY_ORDER, S.AMOUNT, {"_previous": "_approved"}, F.lit(True), chunks_for(stored))
+    alert = F.col("_approved") & rules.jump_at_least(S.AMOUNT, "_previous", S.JUMP_FACTOR)
     counts = {
-        "transactions": own,
-        "approved": own & (status == S.APPROVED),
-        "rejected": own & (status == S.REJECTED),
-        "pending": own & (status == S.PENDING),
-        "unusual": own & F.col(S.FLAG),
-        "alerts": F.col("_alert"),
-        "critical_alerts": F.col("_alert") & F.col(S.FLAG),
+        "transactions": F.lit(True),
+        "approved": F.col("_approved"),
+        "rejected": status == S.REJECTED,
+        "pending": status == S.PENDING,
+        "unusual": F.col(S.FLAG),
+        "alerts": alert,
+        "critical_alerts": alert & F.col(S.FLAG),
     }
-    spent = F.sum(F.when(own & (status == S.APPROVED), F.col(S.AMOUNT)))
-    per_customer = both.groupBy(F.trunc(utc_date(S.TIME), "month").alias("month"), S.MERCHANT, S.CUSTOMER).agg(
+    spent = F.sum(F.when(F.col("_approved"), F.col(S.AMOUNT)))
+    by_merchant = rows.groupBy(F.trunc(utc_date(S.TIME), "month").alias("month"), S.MERCHANT, S.CUSTOMER).agg(
         *(F.count_if(test).alias(name) for name, test in counts.items()), spent.alias("approved_usd")
     )
-    level = F.element_at(F.array(F.lit("merchant"), F.lit("month"), F.lit("total"), F.lit("total")), F.grouping_id().cast("int") + 1)
-    sums = {name: F.sum(name).alias(name) for name in counts}
-    return (
-        per_customer.groupingSets([("month", S.MERCHANT), ("month",), ()], "month", S.MERCHANT)
-        .agg(
-            level.alias("level"),
-            *(sums[c] for c in ("transactions", "approved", "rejected", "pending")),
-            F.coalesce(F.sum("approved_usd"), F.lit(0)).cast("decimal(22,2)").alias("approved_usd"),
-            *(sums[c] for c in ("unusual", "alerts", "critical_alerts")),
-            F.count_distinct(S.CUSTOMER).alias("customers"),
-            F.count_distinct(F.when(F.col("alerts") > 0, F.col(S.CUSTOMER))).alias("alerted_customers"),
-        )
-        .select(
-            "level", "month", S.MERCHANT, "transactions", "approved", "rejected", "pending", "approved_usd",
-            "unusual", "alerts", "critical_alerts", "customers", "alerted_customers",
-        )
+    sums = [F.sum(name).alias(name) for name in (*counts, "approved_usd")]
+    by_month = by_merchant.groupBy("month", S.CUSTOMER).agg(*sums)
+    in_total = by_month.groupBy(S.CUSTOMER).agg(*sums)
+    levels = [("merchant", by_merchant, ["month", S.MERCHANT]), ("month", by_month, ["month"]), ("total", in_total, [])]
+    return reduce(DataFrame.unionByName, (_figures(level, sums, per_customer, group) for level, per_customer, group in levels))
+
+
+def _figures(level: str, sums: list[Column], per_customer: DataFrame, group: list[str]) -> DataFrame:
+    """One row per ``group``, from sums per group and customer."""
+    found = per_customer.groupBy(*group).agg(
+        *sums,
+        F.count(S.CUSTOMER).alias("customers"),
+        F.count(F.when(F.col("alerts") > 0, F.col(S.CUSTOMER))).alias("alerted_customers"),
+    )
+    unused = {name: F.lit(None).cast(kind) for name, kind in (("month", "date"), (S.MERCHANT, "string")) if name not in group}
+    # Without any transaction there is no total either.
+    return found.where(F.col("transactions") > 0).withColumns(unused).select(
+        F.lit(level).alias("level"), "month", S.MERCHANT, "transactions", "approved", "rejected", "pending",
+        F.coalesce("approved_usd", F.lit(0)).cast("decimal(22,2)").alias("approved_usd"),
+        "unusual", "alerts", "critical_alerts", "customers", "alerted_customers",
     )
