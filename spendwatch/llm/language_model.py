@@ -36,6 +36,8 @@ FIRST_ROUNDS = 4
 FIRST_LANES = 32
 FIRST_RATE, NEXT_RATE = 0.01, 0.002
 GROUP_WORDS = 1_000_000
+# The network gets so many words at once, else its lanes run empty while the longest text goes on.
+NETWORK_WORDS = 4_000_000
 
 
 def text_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,20 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def gathered(groups: Iterator[tuple[list[np.ndarray], object]]) -> Iterator[tuple[list[np.ndarray], list]]:
+    """Groups of sequences joined to some NETWORK_WORDS words, with a list of what came with each group."""
+    sequences, others, size = [], [], 0
+    for some, other in groups:
+        sequences += some
+        others.append(other)
+        size += sum(map(len, some))
+        if size >= NETWORK_WORDS:
+            yield sequences, others
+            sequences, others, size = [], [], 0
+    if others:
+        yield sequences, others
+
+
 class Classes:
     """The class of each word."""
 
@@ -77,9 +93,9 @@ class Classes:
 
     def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return OWN_CLASSES + endings
+            return (OWN_CLASSES + endings).astype(np.uint8)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.order[at], OWN_CLASSES + endings)
+        return np.where(self.words[at] == words, self.order[at], OWN_CLASSES + endings).astype(np.uint8)
 
 
 def first_texts(texts: DataFrame) -> DataFrame:
@@ -96,8 +112,7 @@ def train_network(texts: DataFrame, classes: Classes) -> dict[str, np.ndarray]:
 
     def sums(batches: Iterator[pa.RecordBatch], rate: float, rounds: int, lanes: int) -> Iterator[pa.RecordBatch]:
         trainer, learnt = recurrent.Trainer(weights, rate), 0
-        for _, words in grouped(batches, 0):
-            sequences = [classes.of(*w) for w in words]
+        for sequences, _ in gathered(([classes.of(*w) for w in words], None) for _, words in grouped(batches, 0)):
             for _ in range(rounds):
                 trainer.learn(sequences, lanes)
             learnt += sum(map(len, sequences))
@@ -139,31 +154,41 @@ def with_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     for ending, n, words in counts.where(~F.col("word").isin(own)).groupBy("ending").agg(F.sum("n"), F.count("n")).collect():
         mass[OWN_CLASSES + ending] = n + SMOOTHING * words
     mass += SMOOTHING
-    classes = Classes(frequent)
+    log_mass, classes = np.log10(mass), Classes(frequent)
     weights = train_network(texts, classes)
     listed = listed.sort_values("word")
-    shared = docs.sparkSession.sparkContext.broadcast((listed["word"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast((listed["word"].to_numpy(np.int64), np.log10(listed["n"].to_numpy(np.int64) + SMOOTHING)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts = shared.value
+    def by_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], tuple]]:
+        """Groups of class sequences, each with its rows' columns but for the classes' probabilities."""
+        known, log_counts = shared.value
         for rows, words in grouped(batches, 1):
             sequences = [classes.of(*w) for w in words]
-            by_class = recurrent.log_likelihood(weights, sequences) / np.log(10)
-            by_class -= [np.log10(mass[s]).sum() for s in sequences]
             sizes = np.array([len(s) for s in sequences])
             tokens, owner = np.concatenate([w for w, _ in words]).view(np.int64), np.repeat(np.arange(len(words)), sizes)
             at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
             found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
-            by_word = np.bincount(owner[found], np.log10(known_counts[at[found]] + SMOOTHING), len(words))
+            by_word = np.bincount(owner[found], log_counts[at[found]], len(words))
             others = np.split(tokens[~found], np.cumsum(np.bincount(owner[~found], minlength=len(words)))[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(2), pa.array(sizes), pa.array(np.bincount(owner[found], minlength=len(words))),
-                 pa.array(by_class), pa.array(by_word), pa.array(others, pa.list_(pa.int64()))],
-                names=[id_col, "held_out", "n_tokens", "n_known", "by_class", "by_word", "others"],
+            yield sequences, (
+                rows.column(0), rows.column(2), pa.array(sizes), pa.array(np.bincount(owner[found], minlength=len(words))),
+                pa.array(by_word), pa.array(others, pa.list_(pa.int64())),
             )
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences, groups in gathered(by_words(batches)):
+            by_class = recurrent.log_likelihood(weights, sequences) / np.log(10)
+            by_class -= [log_mass[s].sum() for s in sequences]
+            first = 0
+            for columns in groups:
+                end = first + len(columns[0])
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(by_class[first:end])], names=[id_col, "held_out", "n_tokens", "n_known", "by_word", "others", "by_class"]
+                )
+                first = end
+
     kind = docs.schema[id_col].dataType.simpleString()
-    columns = f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, by_class double, by_word double, others array<long>"
+    columns = f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, by_word double, others array<long>, by_class double"
     # Rows keep their places in the saved table, so a row's number names it.
     scored = saved(marked.mapInArrow(score, columns)).withColumn("_row", F.monotonically_increasing_id())
     rare = scored.select("_row", F.explode("others").alias("word")).join(counts.select("word", "n"), "word", "left")

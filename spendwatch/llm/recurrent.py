@@ -15,6 +15,8 @@ import numpy as np
 HIDDEN = 16
 LANES = 512
 STEPS = 16
+# Exponentials of scores up to this size can be added up in single precision.
+SAFE_SCORE = 60
 
 
 def new_weights(classes: int) -> dict[str, np.ndarray]:
@@ -48,50 +50,58 @@ def windows(sequences: list[np.ndarray], start: int, lanes_used: int = LANES) ->
         used, lane = heapq.heappop(free)
         lanes[lane].append(i)
         heapq.heappush(free, (used + len(sequences[i]), lane))
-    streams = []
-    for lane in lanes:
-        targets = np.concatenate([sequences[i] for i in lane]) if lane else np.zeros(0, np.int64)
-        owners = np.repeat(lane, [len(sequences[i]) for i in lane])
-        inputs = np.concatenate(([start], targets[:-1]))[: len(targets)]
-        inputs[np.flatnonzero(np.diff(owners, prepend=-1))] = start
-        streams.append((inputs, targets, owners))
-    streams.sort(key=lambda s: -len(s[0]))
-    for at in range(0, len(streams[0][0]), STEPS):
-        active = [s for s in streams if len(s[0]) > at]
-        window = np.full((3, STEPS, len(active)), -1, np.int64)
-        for lane, stream in enumerate(active):
-            for row, values in zip(window, stream):
-                part = values[at : at + STEPS]
-                row[: len(part), lane] = part
-        yield window[0], window[1], window[2]
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    # Lanes lie one after another, each filled up to whole windows.
+    sizes = np.array([sum(len(sequences[i]) for i in lane) for lane in lanes])
+    longest_first = np.argsort(-sizes, kind="stable")
+    counts = -(-sizes[longest_first] // STEPS)
+    firsts = np.cumsum(counts) - counts
+    shape = (int(counts.sum()), STEPS)
+    inputs, targets, owners = np.full(shape, start, np.int16), np.zeros(shape, np.int16), np.full(shape, -1, np.int32)
+    for lane, first in zip(longest_first.tolist(), firsts.tolist()):
+        at = first * STEPS
+        for i in lanes[lane]:
+            end = at + len(sequences[i])
+            targets.ravel()[at:end], owners.ravel()[at:end] = sequences[i], i
+            inputs.ravel()[at + 1 : end] = sequences[i][:-1]
+            at = end
+    for window in range(int(counts[0])):
+        active = firsts[: np.count_nonzero(counts > window)] + window
+        yield tuple(np.ascontiguousarray(rows[active].T).astype(np.int64) for rows in (inputs, targets, owners))
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray, state: np.ndarray, start: int) -> tuple:
     """States before and after each step, with the gates and candidates that led there."""
-    given = w["input"][inputs]
-    fresh = (inputs == start)[:, :, None]
-    before, after, gates, candidates = [], [], [], []
-    for x, new in zip(given, fresh):
-        state = np.where(new, np.float32(0), state)
-        both = _sigmoid(x[:, : 2 * HIDDEN] + state @ w["state"][:, : 2 * HIDDEN])
-        reset, update = both[:, :HIDDEN], both[:, HIDDEN:]
-        candidate = np.tanh(x[:, 2 * HIDDEN :] + (reset * state) @ w["state"][:, 2 * HIDDEN :])
-        before.append(state)
-        state = state + update * (candidate - state)
-        after.append(state)
-        gates.append(both)
-        candidates.append(candidate)
-    return np.stack(before), np.stack(after), np.stack(gates), np.stack(candidates)
-
-
-def _log_shares(w: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
-    scores = states.reshape(-1, HIDDEN) @ w["output"] + w["bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    # A gate is the logistic function of its input x, which is (1 + tanh(x / 2)) / 2.
+    to_gates, from_state = w["input"][:, : 2 * HIDDEN] / 2, w["state"][:, : 2 * HIDDEN] / 2
+    to_held = np.ascontiguousarray(w["state"][:, 2 * HIDDEN :])
+    gates, candidates = to_gates[inputs], w["input"][:, 2 * HIDDEN :][inputs]
+    before, after = np.empty_like(candidates), np.empty_like(candidates)
+    held = (inputs != start).astype(np.float32)[:, :, None]
+    for t in range(len(inputs)):
+        state = np.multiply(state, held[t], out=before[t])
+        both, candidate = gates[t], candidates[t]
+        both += state @ from_state
+        np.tanh(both, out=both)
+        both += 1
+        both *= 0.5
+        candidate += (both[:, :HIDDEN] * state) @ to_held
+        np.tanh(candidate, out=candidate)
+        change = np.subtract(candidate, state, out=after[t])
+        change *= both[:, HIDDEN:]
+        change += state
+        state = change
+    return before, after, gates, candidates
+
+
+def _scores(w: dict[str, np.ndarray], states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each class's score, its exponential, and the sum of these over all classes."""
+    scores = states.reshape(-1, HIDDEN) @ w["output"]
+    scores += w["bias"]
+    # States lie between -1 and 1, so the weights bound the scores.
+    if np.abs(w["output"]).sum(axis=0).max() + np.abs(w["bias"]).max() > SAFE_SCORE:
+        scores -= scores.max(axis=1, keepdims=True)
+    shares = np.exp(scores)
+    return scores, shares, shares @ np.ones(shares.shape[1], np.float32)
 
 
 def log_likelihood(weights: dict[str, np.ndarray], sequences: list[np.ndarray]) -> np.ndarray:
@@ -101,8 +111,8 @@ def log_likelihood(weights: dict[str, np.ndarray], sequences: list[np.ndarray])
     for inputs, targets, owners in windows(sequences, start):
         states = _forward(weights, inputs, state[: inputs.shape[1]], start)[1]
         state, real = states[-1], owners.ravel() >= 0
-        scores = _log_shares(weights, states)
-        found = scores[np.arange(len(scores)), targets.ravel()]
+        scores, _, sums = _scores(weights, states)
+        found = scores[np.arange(len(scores)), targets.ravel()] - np.log(sums)
         total += np.bincount(owners.ravel()[real], found[real], len(total))
     return total
 
@@ -130,22 +140,32 @@ class Trainer:
     def _slopes(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray, state: np.ndarray, start: int) -> tuple:
         w = self.w
         before, after, gates, candidates = _forward(w, inputs, state, start)
-        error = np.exp(_log_shares(w, after))
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= (real.ravel() / max(1, real.sum()))[:, None].astype(np.float32)
+        _, error, sums = _scores(w, after)
+        weight = (real.ravel() / max(1, real.sum())).astype(np.float32)
+        error *= (weight / sums)[:, None]
+        error[np.arange(len(error)), targets.ravel()] -= weight
         from_output = (error @ w["output"].T).reshape(after.shape)
-        slopes = {"output": after.reshape(-1, HIDDEN).T @ error, "bias": error.sum(axis=0)}
-        steps, back = np.zeros((*after.shape[:2], 3 * HIDDEN), np.float32), np.zeros_like(state)
+        slopes = {"output": after.reshape(-1, HIDDEN).T @ error, "bias": np.ones(len(error), np.float32) @ error}
+        steps, back = np.empty((*after.shape[:2], 3 * HIDDEN), np.float32), np.zeros_like(state)
+        reset, update = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
+        # What does not depend on later steps is worked out for the whole window at once.
+        kept = 1 - update
+        by_candidate = update * (1 - candidates * candidates)
+        by_reset = before * reset * (1 - reset)
+        by_update = (candidates - before) * update * kept
+        gates_back, held_back = np.ascontiguousarray(w["state"][:, : 2 * HIDDEN].T), np.ascontiguousarray(w["state"][:, 2 * HIDDEN :].T)
+        going_on = (inputs != start).astype(np.float32)[:, :, None]
         for t in range(len(inputs) - 1, -1, -1):
-            back = back + from_output[t]
-            reset, update = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
-            to_candidate = back * update * (1 - candidates[t] ** 2)
-            to_held = to_candidate @ w["state"][:, 2 * HIDDEN :].T
-            steps[t, :, :HIDDEN] = to_held * before[t] * reset * (1 - reset)
-            steps[t, :, HIDDEN : 2 * HIDDEN] = back * (candidates[t] - before[t]) * update * (1 - update)
-            steps[t, :, 2 * HIDDEN :] = to_candidate
-            back = back * (1 - update) + to_held * reset + steps[t, :, : 2 * HIDDEN] @ w["state"][:, : 2 * HIDDEN].T
-            back[inputs[t] == start] = 0
+            back += from_output[t]
+            to_candidate = np.multiply(back, by_candidate[t], out=steps[t, :, 2 * HIDDEN :])
+            to_held = to_candidate @ held_back
+            np.multiply(to_held, by_reset[t], out=steps[t, :, :HIDDEN])
+            np.multiply(back, by_update[t], out=steps[t, :, HIDDEN : 2 * HIDDEN])
+            back *= kept[t]
+            to_held *= reset[t]
+            back += to_held
+            back += steps[t, :, : 2 * HIDDEN] @ gates_back
+            back *= going_on[t]
         flat_steps, flat_before = steps.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
         held = (before * gates[:, :, :HIDDEN]).reshape(-1, HIDDEN)
         slopes["state"] = np.hstack([flat_before.T @ flat_steps[:, : 2 * HIDDEN], held.T @ flat_steps[:, 2 * HIDDEN :]])

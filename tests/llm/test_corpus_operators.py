@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendwatch.llm import (
-    chat_format, fingerprints, language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, token_counts,
+    chat_format, fingerprints, language_model, licenses, mixing, ngram_join, packing, quality_classifier, quality_rules, recurrent,
+    token_counts,
 )
 from spendwatch.llm.components import components
 
@@ -210,6 +211,28 @@ def test_language_model(docs, texts):
     assert len(found) == len(texts)
 
 
+def test_network_scores_each_sequence_as_if_alone():
+    random = np.random.default_rng(2)
+    weights = {name: w * 8 for name, w in recurrent.new_weights(9).items()}
+    sequences = [random.integers(0, 9, n) for n in (1, 70, 3, 16, 17, 33, 2)]
+    hidden, logistic = recurrent.HIDDEN, lambda x: 1 / (1 + np.exp(-x))
+    for sequence, found in zip(sequences, recurrent.log_likelihood(weights, sequences)):
+        state, total = np.zeros(hidden), 0.0
+        for before, target in zip([9, *sequence], sequence):
+            given = weights["input"][before]
+            reset, update = np.split(logistic(given[: 2 * hidden] + state @ weights["state"][:, : 2 * hidden]), 2)
+            state = state + update * (np.tanh(given[2 * hidden :] + (reset * state) @ weights["state"][:, 2 * hidden :]) - state)
+            scores = state @ weights["output"] + weights["bias"]
+            total += scores[target] - np.log(np.exp(scores).sum())
+        assert found == pytest.approx(total, rel=1e-4)
+
+
+def test_network_gets_small_groups_together():
+    groups = [([np.zeros(10, np.uint8)] * 3, i) for i in range(5)]
+    (sequences, others), = language_model.gathered(iter(groups))
+    assert len(sequences) == 15 and others == [0, 1, 2, 3, 4]
+
+
 def test_language_model_starts_from_different_texts(spark):
     texts = spark.range(3000).select(F.concat(F.lit("text "), F.col("id") % 300).alias("text"))
     found = [r.text for r in language_model.first_texts(texts).collect()]
