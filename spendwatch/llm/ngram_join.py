@@ -34,6 +34,7 @@ PERCENT = 85
 # N-grams are counted by so many first bits of their hash. Counts only put n-grams
 # in order: any counts give the same links.
 TABLE_BITS = 24
+MOST = 255
 SLICE = 1 << 16
 # Ids up to this number are broadcast to pick out documents.
 MAX_BROADCAST_IDS = 2_000_000
@@ -67,26 +68,26 @@ def _overlap(size: int, percent: int) -> int:
 def commonness(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     """How many documents have n-grams whose hash starts with given bits, on a logarithmic scale.
 
-    Every n-gram of every document is counted, in a table of fixed size for
-    each task. Only these tables are shuffled and added up.
+    Every n-gram of every document is counted, up to MOST in a task, in a
+    table of fixed size. Only these tables are shuffled and added up.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << TABLE_BITS, np.uint32)
+        table = np.zeros(1 << TABLE_BITS, np.uint8)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(table, shingles(text.as_py(), words) >> np.uint64(64 - TABLE_BITS), 1)
+                at = shingles(text.as_py(), words) >> np.uint64(64 - TABLE_BITS)
+                counts = table[at]
+                table[at] = counts + (counts < MOST)
         slices = table.reshape(-1, SLICE)
         for at in np.flatnonzero(slices.any(axis=1)).tolist():
-            # All lowest bytes first: the others are mostly zero and compress well.
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([slices[at].view(np.uint8).reshape(-1, 4).T.tobytes()])], names=["slice", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([slices[at].tobytes()])], names=["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values = np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-                sums[at] = sums.get(at, 0) + values.astype(np.int64)
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
         for at, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([(4 * np.log2(total + 1)).astype(np.uint8).tobytes()])], names=["slice", "scale"])
 
