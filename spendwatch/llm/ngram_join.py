@@ -190,18 +190,20 @@ def with_components(
         .select(F.col("group").alias("a"), F.col("first").alias("b"))
     )
     links = compare.links(near_leader.union(near_first))
-    so_far = components(links)
+    whole = components(links)
 
     # Groups are lists of their own too: their members share the whole prefix.
     inside = members.select("group", F.col("group").alias("shingle"), F.lit(0).alias("at"), F.col("group").alias("first"), "node", "size")
     spread = entries.select("shingle", "at", "group", "first").join(members, "group").select(*inside.columns).unionByName(inside).drop("group")
     for turn in range(TURNS + 1):
-        spread = saved(_unsettled(spread, so_far))
+        spread = saved(_unsettled(spread, whole))
         # Of any pair in different components, one is not in the first group's.
         others = spread.where("component <> first_component")
         sizes = others.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
         ahead = spread.join(sizes, "shingle").agg(F.sum("n"), F.count(F.lit(1))).first()
-        last = turn == TURNS or (ahead[0] or 0) <= FEW * ahead[1]
+        if not ahead[1]:
+            break
+        last = turn == TURNS or ahead[0] <= FEW * ahead[1]
         if not last:
             # While many pairs are left, compare each document with a few of the unconnected ones only.
             any_order = Window.partitionBy("shingle").orderBy(F.xxhash64("node", F.lit(turn)))
@@ -209,12 +211,12 @@ def with_components(
         rest = spread.join(others.select("shingle", *OTHER).toDF("shingle", *(f"_{c}" for c in OTHER)), "shingle").where(
             (F.col("component") != F.col("_component")) & _can_link(*map(F.col, ("size", "at", "_size", "_at")), percent)
         )
-        links = links.union(compare.links(rest.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b"))))
+        links = compare.links(rest.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")))
+        # Nodes linked with their component's smallest stand for all links found before.
+        whole = components(whole.toDF("a", "b").union(links))
         if last:
             break
-        so_far = components(links)
 
-    whole = components(links)
     component = sets.select("content", "node").join(whole, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
     return found.drop("prefix").join(component, "content", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

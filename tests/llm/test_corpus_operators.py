@@ -118,6 +118,19 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(1, 21)}, **{60 + i: 50 for i in range(9)}}
 
 
+def test_components_take_few_tasks(spark):
+    """Every task of a shuffle leaves files, however few its rows are."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long").repartition(4)
+    spark.sparkContext.setJobGroup("components", "")
+    try:
+        assert components(links).count() == 20
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) < 150
+
+
 def test_quality_counts(docs, texts):
     for row in quality_rules.with_quality(docs).collect():
         text = texts[row.doc_id] or ""
