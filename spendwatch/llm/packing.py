@@ -128,6 +128,8 @@ def token_pieces(
                             ids.append(piece)
                 columns = [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in zip(*numbers))]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * with_ids, names=schema.names)
+        # The worker lives on; Arrow would keep what the task's texts took.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(id_col, text_col).mapInArrow(cut, schema)
 

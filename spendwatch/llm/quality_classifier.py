@@ -112,9 +112,10 @@ def with_quality(
         for texts in batches:
             yield pa.array([float(features(text.as_py()) @ weights) for text in texts], pa.float64())
 
-    score = F.arrow_udf(evidence, "double")
+    # Every text has a score. Unless Spark knows, filters on the result score all texts once more to drop missing scores.
+    score = F.coalesce(F.arrow_udf(evidence, "double")(F.col(text_col)), F.lit(0.0))
     docs = docs.drop("text_score", "site_share", "quality_score", "kept")
-    scored = docs.withColumns({"text_score": score(F.col(text_col)), "_host": host, "_path": path})
+    scored = docs.withColumns({"text_score": score, "_host": host, "_path": path})
     likely = 1 / (1 + F.exp(-F.col("text_score")))
     paths = saved(scored.groupBy("_host", "_path").agg(F.count(F.lit(1)).alias("_n"), F.sum(likely).alias("_sum")))
     hosts = saved(paths.groupBy("_host").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")))

@@ -8,6 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from spendwatch.llm import quality_classifier
 
 
 def test_copies_with_a_few_other_words_are_removed(spark):
@@ -42,3 +43,12 @@ def test_sequences_hold_the_tokens_of_every_document(spark):
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     assert found == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, corpus_pipeline.END_TOKEN] for i, t in texts.items()}
     assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").count() == 0
+
+
+def test_kept_documents_are_scored_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "good words", "a"), (2, None, "b")], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    judged = quality_classifier.with_quality(docs, labels, host=docs.source, path=docs.source)
+    judged.where("kept").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert judged.where("text_score IS NOT NULL").count() == 2
