@@ -11,6 +11,7 @@ first. Members are compared with the leading member of their groups, which
 settles most large groups in as many comparisons as they have members. Where
 many stay apart, they are compared with a few of them in some turns; then
 every pair that shares a prefix n-gram and is not yet connected is compared.
+Before that, short sketches of the sets rule out most pairs that cannot link.
 No link between different components is lost, and copies are never paired up.
 """
 
@@ -41,7 +42,9 @@ MAX_BROADCAST_IDS = 2_000_000
 # Up to so many pairs for each document and n-gram left, all are compared at once;
 # before that, documents are compared with 1, 4, 16 ... of them, at most so many turns.
 FEW, TURNS = 4, 4
-OTHER = ["node", "size", "at", "component"]
+OTHER = ["node", "size", "at", "component", "sketch"]
+# A sketch has so many numbers of 64 bits.
+SKETCH = 8
 
 
 def _per_text(docs: DataFrame, id_col: str, text_col: str, fields: list[StructField], row: Callable) -> DataFrame:
@@ -98,19 +101,28 @@ def commonness(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     return table.ravel()
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Whether the number of n-grams is odd, for each value of some of their bits.
+
+    Two sets have at least as many different n-grams as their sketches have different bits.
+    """
+    odd = np.bincount((own & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefixes(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """``id``, ``size``, ``content`` (digest of the set) and ``prefix`` of every document."""
+    """``id``, ``size``, ``content`` (digest of the set), ``prefix`` and ``sketch`` of every document."""
     common = docs.sparkSession.sparkContext.broadcast(commonness(docs, text_col, words))
 
     def row(text: str | None) -> tuple:
         own = shingles(text, words)
         if not len(own):
-            return 0, b"", []
+            return 0, b"", [], []
         length = len(own) - _overlap(len(own), percent) + 1
         order = np.argsort(common.value[own >> np.uint64(64 - TABLE_BITS)], kind="stable")
-        return len(own), hashlib.md5(own.tobytes()).digest(), own[order[:length]].view(np.int64)
+        return len(own), hashlib.md5(own.tobytes()).digest(), own[order[:length]].view(np.int64), sketch(own)
 
-    fields = [StructField("size", LongType()), StructField("content", BinaryType()), StructField("prefix", ArrayType(LongType()))]
+    fields = [StructField("size", LongType()), StructField("content", BinaryType()), *(StructField(c, ArrayType(LongType())) for c in ("prefix", "sketch"))]
     return _per_text(docs, id_col, text_col, fields, row)
 
 
@@ -119,10 +131,11 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _can_link(size_a: Column, at_a: Column, size_b: Column, at_b: Column, percent: int) -> Column:
-    """Whether sets whose first common n-gram stands at these places of their prefixes can share enough."""
+def _can_link(size_a: Column, at_a: Column, sketch_a: Column, size_b: Column, at_b: Column, sketch_b: Column, percent: int) -> Column:
+    """Whether sets with these sketches, whose first common n-gram stands at these places of their prefixes, can share enough."""
     needed = F.ceil(percent * (size_a + size_b) / (100 + percent))
-    return F.least(size_a - at_a, size_b - at_b) >= needed
+    different = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(SKETCH)), F.lit(0))
+    return (F.least(size_a - at_a, size_b - at_b) >= needed) & (different <= size_a + size_b - 2 * needed)
 
 
 class _Comparer:
@@ -172,7 +185,7 @@ def with_components(
     # One document stands for all with equal sets, one of those for all with equal prefix and size.
     sets = saved(
         found.where("size > 0").groupBy("content")
-        .agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first(F.xxhash64("size", "prefix")).alias("prefix_key"))
+        .agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first(F.xxhash64("size", "prefix")).alias("prefix_key"), F.first("sketch").alias("sketch"))
     )
     members = sets.join(sets.groupBy("prefix_key").agg(F.min("node").alias("group")), "prefix_key").drop("prefix_key", "content")
     members = saved(members)
@@ -198,18 +211,19 @@ def with_components(
     for turn in range(TURNS + 1):
         spread = saved(_unsettled(spread, whole))
         # Of any pair in different components, one is not in the first group's.
-        others = spread.where("component <> first_component")
-        sizes = others.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+        sizes = spread.where("component <> first_component").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
         ahead = spread.join(sizes, "shingle").agg(F.sum("n"), F.count(F.lit(1))).first()
         if not ahead[1]:
             break
         last = turn == TURNS or ahead[0] <= FEW * ahead[1]
+        sketched = spread.join(members.select("node", "size", "sketch"), ["node", "size"])
+        others = sketched.where("component <> first_component")
         if not last:
             # While many pairs are left, compare each document with a few of the unconnected ones only.
             any_order = Window.partitionBy("shingle").orderBy(F.xxhash64("node", F.lit(turn)))
             others = others.withColumn("_rank", F.row_number().over(any_order)).where(F.col("_rank") <= 4**turn)
-        rest = spread.join(others.select("shingle", *OTHER).toDF("shingle", *(f"_{c}" for c in OTHER)), "shingle").where(
-            (F.col("component") != F.col("_component")) & _can_link(*map(F.col, ("size", "at", "_size", "_at")), percent)
+        rest = sketched.join(others.select("shingle", *OTHER).toDF("shingle", *(f"_{c}" for c in OTHER)), "shingle").where(
+            (F.col("component") != F.col("_component")) & _can_link(*map(F.col, ("size", "at", "sketch", "_size", "_at", "_sketch")), percent)
         )
         links = compare.links(rest.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")))
         # Nodes linked with their component's smallest stand for all links found before.
@@ -218,6 +232,6 @@ def with_components(
             break
 
     component = sets.select("content", "node").join(whole, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
-    return found.drop("prefix").join(component, "content", "left").select(
+    return found.drop("prefix", "sketch").join(component, "content", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

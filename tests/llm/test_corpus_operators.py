@@ -283,3 +283,30 @@ def test_near_duplicates_among_texts_that_barely_link(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in ngram_join.with_components(docs, percent=75).collect()}
     assert got == dict(enumerate(least)) and 1 < len(set(least)) < len(texts)
+
+
+def test_few_pairs_are_compared_among_texts_that_nearly_link(spark, monkeypatch):
+    # One passage with random words changed, too many for any two texts to link.
+    rng = random.Random(6)
+    texts = []
+    for _ in range(200):
+        text = [f"w{i}" for i in range(120)]
+        for at in rng.sample(range(0, 120, 4), 6):
+            text[at] = f"x{rng.randint(0, 1)}"
+        texts.append(" ".join(text))
+    compared, links = [], ngram_join._Comparer.links
+    monkeypatch.setattr(ngram_join._Comparer, "links", lambda self, pairs: compared.append(pairs.distinct().count()) or links(self, pairs))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = ngram_join.with_components(docs).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == len(texts)
+    # The first comparison is with the groups' leading members.
+    assert sum(compared[1:]) < len(texts)
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(7)
+    for size in (1, 50, 3000):
+        a, b = (rng.integers(0, 2**63, size, np.uint64) for _ in range(2))
+        b[: size // 2] = a[: size // 2]
+        different = ngram_join.sketch(a) ^ ngram_join.sketch(b)
+        assert np.bitwise_count(different.view(np.uint64)).sum() <= 2 * (size - size // 2)
