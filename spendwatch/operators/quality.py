incremental_ingest: read each micro-batch once for file status and once for cleaning

Symptom: each micro-batch parsed its rows again for the status of every file, and cleaned them three times to look their ids up in the stored table.
Evidence: in the event log of a run over 2.7 million feed rows on three executors (landing files staged in the shared folder), the per-file status ran four times a micro-batch, and the sort that keeps the first copy of an id three times.
Fix: the status of the files is computed once and passed on, and ids are looked up from the rows as they arrived, which hold the same ids as the cleaned ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2304 -> 1564 s, shuffle 4.47 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 16.35 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9900 -> 6888 s, shuffle 29.41 -> 25.74 GB, spill 0.25 -> 0.00 GB, read 136.66 -> 101.12 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1804 -> 1304 s, shuffle 4.43 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 16.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -169,6 +169,11 @@ def key_conflicts(batch_stored_form: DataFrame, stored: DataFrame) -> DataFrame:
     return pairs.select(S.KEY, same.alias("identical"))
 
 
-def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows whose id is not stored; a NULL id counts as not stored."""
-    return batch.join(stored_keys_of(batch, stored), S.KEY, "left_anti").select(*batch.columns)
+def new_rows(batch: DataFrame, stored: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Batch rows whose id is not stored; a NULL id counts as not stored.
+
+    ``source`` may be the rows that ``batch`` was made from: they hold the same
+    ids, which are read more than once, and take less work to read.
+    """
+    known = stored_keys_of(batch if source is None else source, stored)
+    return batch.join(known, S.KEY, "left_anti").select(*batch.columns)

@@ -105,16 +105,19 @@ def file_info(card_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True) -> DataFrame:
+def typed_rows(
+    card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True, info: DataFrame | None = None
+) -> DataFrame:
     """Every feed row, typed, with its file's metadata and rejection flag.
 
     Columns: the scan columns plus ``_arrived_at, _feed_date, _sender,
     _rejected``. Unparsable values are NULL here; the file's ``_rejected``
-    flag tells whether it holds any.
+    flag tells whether it holds any. ``info`` may hold the result of
+    :func:`file_info` where it is already there.
     """
     if check_headers:
         require_columns(feed_files)
-    return typed_rows_with(card_feed, file_info(card_feed, feed_files), feed_files)
+    return typed_rows_with(card_feed, file_info(card_feed, feed_files) if info is None else info, feed_files)
 
 
 def typed_rows_with(card_feed: DataFrame, info: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -137,9 +140,11 @@ def typed_rows_with(card_feed: DataFrame, info: DataFrame, feed_files: DataFrame
     )
 
 
-def accepted_rows(card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True) -> DataFrame:
-    """Typed rows of files holding no unparsable value, with feed-order columns."""
-    return typed_rows(card_feed, feed_files, check_headers).where(~F.col(REJECTED))
+def accepted_rows(
+    card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True, info: DataFrame | None = None
+) -> DataFrame:
+    """Typed rows of files holding no unparsable value, with feed-order columns (``info``: see :func:`typed_rows`)."""
+    return typed_rows(card_feed, feed_files, check_headers, info).where(~F.col(REJECTED))
 
 
 def accepted_rows_with(card_feed: DataFrame, info: DataFrame, feed_files: DataFrame) -> DataFrame:

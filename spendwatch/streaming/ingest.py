@@ -58,24 +58,28 @@ class IngestPaths:
     decisions: str
 
 
-def _file_order(batch: DataFrame, feed_files: DataFrame) -> tuple[list, DataFrame]:
-    """Per-file status rows in arrival order, and a small ``feed_file, _file_rank`` table."""
+def _file_order(batch: DataFrame, feed_files: DataFrame) -> tuple[list, DataFrame, DataFrame]:
+    """Per-file status rows in arrival order, also as a table, and a small ``feed_file, _file_rank`` table."""
     spark = batch.sparkSession
-    info = sorted(feed.file_info(batch, feed_files).collect(), key=lambda r: (r[feed.ARRIVED], r[S.FEED_FILE]))
+    status = feed.file_info(batch, feed_files).toArrow()
+    info = sorted(status.to_pylist(), key=lambda r: (r[feed.ARRIVED], r[S.FEED_FILE]))
     ranks = spark.createDataFrame([(r[S.FEED_FILE], i) for i, r in enumerate(info)], f"{S.FEED_FILE} string, {RANK} int")
-    return info, ranks
+    return info, spark.createDataFrame(status), ranks
 
 
 def candidates(rows: DataFrame, stored: DataFrame, ranks: DataFrame) -> DataFrame:
     """Typed ``rows`` of files, each file cleaned alone, whose id is not yet stored, with the file's rank."""
     firsts = keep_first(rows, [S.FEED_FILE, S.KEY], [S.LINE_NO])
     cleaned = flag_unusual_amount(fill_rejected_amount(firsts))
-    fresh = quality.new_rows(cleaned.select(*S.STORED_COLUMNS, S.FEED_FILE), stored)
+    fresh = quality.new_rows(cleaned.select(*S.STORED_COLUMNS, S.FEED_FILE), stored, source=rows)
     return fresh.join(F.broadcast(ranks), S.FEED_FILE)
 
 
-def _candidates(batch: DataFrame, feed_files: DataFrame, files: list[str], stored: DataFrame, ranks: DataFrame) -> DataFrame:
-    rows = feed.accepted_rows(batch, feed_files.where(F.col("file_name").isin(files)), check_headers=False)
+def _candidates(
+    batch: DataFrame, feed_files: DataFrame, status: DataFrame, files: list[str], stored: DataFrame, ranks: DataFrame
+) -> DataFrame:
+    mine = feed_files.where(F.col("file_name").isin(files))
+    rows = feed.accepted_rows(batch, mine, check_headers=False, info=status.where(F.col(S.FEED_FILE).isin(files)))
     return candidates(rows, stored, ranks)
 
 
@@ -147,7 +151,7 @@ def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> t
     candidate rows they derive from, which the caller releases after use.
     """
     spark = batch.sparkSession
-    info, ranks = _file_order(batch, feed_files)
+    info, status, ranks = _file_order(batch, feed_files)
     rank = {r[S.FEED_FILE]: i for i, r in enumerate(info)}
     state, reason = {}, {}
     for r in info:
@@ -156,7 +160,7 @@ def judge_files(batch: DataFrame, feed_files: DataFrame, stored: DataFrame) -> t
         elif r[feed.HAS_CHANNEL]:
             state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]] = False, "column the table lacks: canal"
     pending = [n for n in rank if n not in state]
-    cand = _candidates(batch, feed_files, pending, stored, ranks).persist()
+    cand = _candidates(batch, feed_files, status, pending, stored, ranks).persist()
     for name, ok in settle(cand, rank, state).items():
         state[name], reason[name] = ok, "" if ok else BROKEN
     decisions = [(r[S.FEED_FILE], state[r[S.FEED_FILE]], reason[r[S.FEED_FILE]], r["rows_read"]) for r in info]
@@ -186,8 +190,8 @@ def _ingest(batch: DataFrame, batch_id: int, table: StoredTable, paths: IngestPa
     if logged:
         # A re-run batch keeps the decisions it logged the first time.
         accepted = [d[0] for d in logged if d[1]]
-        _, ranks = _file_order(batch, feed_files)
-        cand = _candidates(batch, feed_files, accepted, stored, ranks).persist()
+        _, status, ranks = _file_order(batch, feed_files)
+        cand = _candidates(batch, feed_files, status, accepted, stored, ranks).persist()
         rows = rows_to_append(cand, [r[RANK] for r in ranks.where(F.col(S.FEED_FILE).isin(accepted)).collect()])
         decisions = logged
     else:
