stream_unusual_transactions: read, parse and clean each micro-batch once

Symptom: landed files were read again within a micro-batch, and its rows were cleaned once for the list of unusual transactions and once more for the cleaned output.
Evidence: in the event log of a run over 267,000 feed rows on three executors (landing files staged in the shared folder), the header check stopped before all landed rows were kept, so that 114,000 of them were read twice; the emitted ids were also read and shuffled twice.
Fix: the status of the files is computed first, which keeps every landed row, and is passed on to the report of rejected files and to cleaning; the cleaned rows are kept until both outputs are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1335 -> 888 s, shuffle 4.66 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 10.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6385 -> 4935 s, shuffle 27.66 -> 20.20 GB, spill 0.43 -> 0.00 GB, read 124.42 -> 60.83 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 488 -> 436 MB; with hot keys, at 1 GB of input CPU 1428 -> 1169 s, shuffle 4.61 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 19.95 -> 10.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -161,10 +161,10 @@ def scan(card_feed: DataFrame, feed_files: DataFrame, check_headers: bool = True
     return accepted_rows(card_feed, feed_files, check_headers).select(*S.SCAN_COLUMNS)
 
 
-def rejected_files(card_feed: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Files rejected for holding an unparsable value: ``file_name, sender, rows_read``."""
+def rejected_files(card_feed: DataFrame, feed_files: DataFrame, info: DataFrame | None = None) -> DataFrame:
+    """Files rejected for holding an unparsable value: ``file_name, sender, rows_read`` (``info``: see :func:`typed_rows`)."""
     return (
-        file_info(card_feed, feed_files)
+        (file_info(card_feed, feed_files) if info is None else info)
         .where(F.col(REJECTED))
         .select(F.col(S.FEED_FILE).alias("file_name"), F.col(SENDER).alias("sender"), "rows_read")
     )

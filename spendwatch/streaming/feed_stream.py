@@ -83,15 +83,15 @@ def ensure_folder(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
-def _report_rejects(rows: DataFrame, feed_files: DataFrame, path: str, batch_id: int) -> None:
-    rejects = feed.rejected_files(rows, feed_files).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _report_rejects(rows: DataFrame, feed_files: DataFrame, info: DataFrame, path: str, batch_id: int) -> None:
+    rejects = feed.rejected_files(rows, feed_files, info).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     known = rows.sparkSession.read.schema(REJECT_SCHEMA).parquet(path).select("file_name")
     rejects.join(known, "file_name", "left_anti").write.mode("append").parquet(path)
 
 
-def clean_new_rows(batch: DataFrame, feed_files: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Rules 1–3 for one micro-batch, given the rows already emitted."""
-    rows = feed.accepted_rows(batch, feed_files)
+def clean_new_rows(batch: DataFrame, feed_files: DataFrame, emitted: DataFrame, info: DataFrame | None = None) -> DataFrame:
+    """Rules 1–3 for one micro-batch, given the rows already emitted (``info``: see :func:`feed.typed_rows`)."""
+    rows = feed.accepted_rows(batch, feed_files, info=info)
     firsts = keep_first(rows, S.KEY, feed.FEED_ORDER)
     seen = null_safe_key(emitted.select(S.KEY), S.KEY).drop(S.KEY)
     fresh = null_safe_key(firsts, S.KEY).join(seen, ["_k_null", "_k_text"], "left_anti")
@@ -100,24 +100,33 @@ def clean_new_rows(batch: DataFrame, feed_files: DataFrame, emitted: DataFrame)
 
 def process_batch(batch: DataFrame, batch_id: int, paths: FeedStreamPaths) -> None:
     """Handle one micro-batch of landed feed rows (see module docs)."""
-    spark = batch.sparkSession
-    batch = batch.persist()
+    kept = [batch.persist()]
     try:
-        _process(batch, batch_id, paths, spark)
+        _process(kept, batch_id, paths, batch.sparkSession)
     finally:
-        batch.unpersist()
+        for rows in kept:
+            rows.unpersist()
 
 
-def _process(batch: DataFrame, batch_id: int, paths, spark: SparkSession) -> None:
+def _process(kept: list[DataFrame], batch_id: int, paths: FeedStreamPaths, spark: SparkSession) -> None:
+    batch = kept[0]
     feed_files = spark.read.parquet(paths.feed_files)
+    info = feed.file_info(batch, feed_files).persist()
+    kept.append(info)
+    # Reads every landed row, so that all are kept: the header check stops reading once no header is at fault.
+    info.count()
     feed.require_columns(feed_files.join(batch.select(F.col(S.FEED_FILE).alias("file_name")).distinct(), "file_name", "left_semi"))
-    _report_rejects(batch, feed_files, paths.rejected, batch_id)
+    _report_rejects(batch, feed_files, info, paths.rejected, batch_id)
     emitted = spark.read.schema(CLEAN_SCHEMA).parquet(paths.output)
-    new_rows = clean_new_rows(batch, feed_files, emitted)
+    new_rows = clean_new_rows(batch, feed_files, emitted, info)
     if paths.unusual:
+        # Written twice, in whole and in part.
+        kept.append(new_rows.persist())
         flagged = new_rows.where(F.col(S.FLAG))
         done = spark.read.schema(CLEAN_SCHEMA).parquet(paths.unusual).select(S.FEED_FILE, S.LINE_NO)
         flagged.join(done, [S.FEED_FILE, S.LINE_NO], "left_anti").write.mode("append").parquet(paths.unusual)
+        # Kept rows stay in all their shuffle partitions, each of which would become a file: write no more than landed.
+        new_rows = new_rows.coalesce(batch.rdd.getNumPartitions())
     new_rows.write.mode("append").parquet(paths.output)
 
 
