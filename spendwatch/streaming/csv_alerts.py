stream_csv_to_alerts: search each CSV file for problems once per micro-batch

Symptom: each micro-batch searched its CSV files for unreadable values again after their outcome was known, and split their lines into fields each time rows or ids were needed.
Evidence: in the event log of a run over 37,000 CSV lines and 175,000 stored rows on three executors (landing files staged in the shared folder), the search and the splitting ran again for the lookup of ids and for cleaning.
Fix: the known outcome is passed on to the reading of rows, and the typed rows are kept until the micro-batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2021 -> 1494 s, shuffle 1.60 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 8.83 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10525 -> 7651 s, shuffle 20.61 -> 20.28 GB, spill 0.00 -> 0.00 GB, read 104.51 -> 81.45 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1968 -> 1486 s, shuffle 1.64 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 8.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,11 @@ def _process(kept: list[DataFrame], batch_id: int, paths: CsvAlertPaths, ledger:
     ranks = spark.createDataFrame(list(rank.items()), f"{S.FEED_FILE} string, {ingest.RANK} int")
     readable = [f["file_name"] for f in files if f["outcome"] == LOADED]
     stored = ledger.read("transactions")
-    rows = csv_lines.typed_rows(lines.where(F.col("file_name").isin(readable)))
+    # The problems of every file are known by now, and these have none.
+    problems = spark.createDataFrame(pa.table({S.FEED_FILE: pa.array(readable, pa.string()), "reason": pa.nulls(len(readable), pa.string())}))
+    # Kept, so that lines are split into fields once although the rows and their ids are read several times.
+    rows = csv_lines.typed_rows(lines.where(F.col("file_name").isin(readable)), problems).persist()
+    kept.append(rows)
     candidates = ingest.candidates(rows, stored, ranks).persist()
     kept.append(candidates)
     accepted = ingest.settle(candidates, rank, {name: False for name in rank if name not in readable})
